@@ -17,6 +17,9 @@ clean_work_orders AS (
              WHEN regexp_matches(co, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$')
              THEN timezone('UTC', TRY_CAST(co AS TIMESTAMPTZ)) END AS completed_at_utc,
         w.hours_spent AS raw_hours,
+        w.status AS raw_status,
+        w.completed_at AS raw_completed_at,
+        w.created_at AS raw_created_at,
         timezone('UTC', w.synced_at) AS synced_at
     FROM (
         SELECT *,

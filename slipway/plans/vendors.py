@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slipway.functions import surrogate_key, whole_minutes_between
+from slipway.functions import whole_minutes_between
 from slipway.plans.common import COMPLETED, exact_mean, round2, ts
 
 
@@ -34,18 +34,29 @@ def completed_turnaround(work_orders: DataFrame) -> DataFrame:
     )
 
 
+def exact_hours(c: F.Column) -> F.Column:
+    """Hours as an exact decimal (the double's shortest decimal text); absurdly large
+    values that do not fit are left out of sums."""
+    return c.try_cast("decimal(28,6)")
+
+
+def hours_measures(hours: str = "hours", jobs: str = "jobs") -> tuple[F.Column, F.Column]:
+    """Rounded total hours and rounded hours per job, both computed on exact decimals."""
+    total = F.col(hours).cast("decimal(28,6)")
+    per_job = total / F.col(jobs).cast("decimal(20,0)")
+    return round2(total).cast("double"), F.when(F.col(jobs) > 0, round2(per_job).cast("double"))
+
+
 def vendor_utilization(work_orders: DataFrame) -> DataFrame:
     """Per vendor (as stored) over all statuses: billable hours, distinct jobs, hours per job."""
-    per_job = work_orders.groupBy("vendor_name", "work_order_id").agg(F.sum("hours_spent").alias("h"), F.count("hours_spent").alias("k"))
-    per_vendor = per_job.groupBy("vendor_name").agg(
-        F.sum("h").alias("hours"),
-        F.count("work_order_id").alias("total_jobs"),
-    )
+    per_job = work_orders.groupBy("vendor_name", "work_order_id").agg(F.sum(exact_hours(F.col("hours_spent"))).alias("h"))
+    per_vendor = per_job.groupBy("vendor_name").agg(F.sum("h").alias("hours"), F.count("work_order_id").alias("jobs"))
+    total, per = hours_measures()
     return per_vendor.select(
         "vendor_name",
-        round2(F.col("hours")).alias("total_billable_hours"),
-        "total_jobs",
-        round2(F.try_divide(F.col("hours"), F.col("total_jobs").cast("double"))).alias("utilization_hours_per_job"),
+        total.alias("total_billable_hours"),
+        F.col("jobs").alias("total_jobs"),
+        per.alias("utilization_hours_per_job"),
     )
 
 
@@ -107,15 +118,12 @@ def approx_vendor_turnaround_quantiles(work_orders: DataFrame, accuracy: int = 1
 def vendor_monthly_utilization(work_orders: DataFrame) -> DataFrame:
     """Per vendor and UTC creation month: distinct jobs, billable hours, hours per job."""
     month = F.trunc(F.to_date("created_at_utc"), "month")
-    per_job = work_orders.groupBy("vendor_name", month.alias("month_start"), "work_order_id").agg(F.sum("hours_spent").alias("h"))
-    per = per_job.groupBy("vendor_name", "month_start").agg(F.sum("h").alias("hours"), F.count("work_order_id").alias("jobs"))
-    return per.select(
-        "vendor_name",
-        "month_start",
-        "jobs",
-        round2(F.col("hours")).alias("billable_hours"),
-        round2(F.try_divide(F.col("hours"), F.col("jobs").cast("double"))).alias("hours_per_job"),
+    per_job = work_orders.groupBy("vendor_name", month.alias("month_start"), "work_order_id").agg(
+        F.sum(exact_hours(F.col("hours_spent"))).alias("h")
     )
+    per = per_job.groupBy("vendor_name", "month_start").agg(F.sum("h").alias("hours"), F.count("work_order_id").alias("jobs"))
+    total, per_job_hours = hours_measures()
+    return per.select("vendor_name", "month_start", "jobs", total.alias("billable_hours"), per_job_hours.alias("hours_per_job"))
 
 
 def open_work_order_backlog(work_orders: DataFrame, as_of: str) -> DataFrame:
@@ -172,7 +180,3 @@ def service_category_mix_by_vendor(work_orders: DataFrame) -> DataFrame:
     return mix.join(vendor_jobs, mix["vendor_name"].eqNullSafe(vendor_jobs["vendor_name"])).select(
         mix["vendor_name"], "service_category", "jobs", (F.col("jobs") / F.col("_all")).alias("share")
     )
-
-
-def surrogate_vendor(name: str) -> F.Column:
-    return surrogate_key(F.lit("vendor"), name)

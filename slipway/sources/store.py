@@ -63,15 +63,24 @@ class TableStore:
         return None if record is None else record.get("progress")
 
     def new_data_dir(self) -> str:
-        """A fresh folder for the data of the next commit."""
-        return f"{self.root}/data/{uuid.uuid4().hex}"
+        """A fresh folder for the data of the next commit.
+
+        Folders are named ``commit=c<hex>`` so that several committed folders, each
+        possibly partitioned itself, read back as one table under ``<root>/data``.
+        """
+        return f"{self.data_root}/commit=c{uuid.uuid4().hex}"
+
+    @property
+    def data_root(self) -> str:
+        return f"{self.root}/data"
 
     def read(self, merge_schema: bool = True) -> DataFrame | None:
         """The committed table, or None before the first commit."""
         record = self.latest()
         if record is None or not record["paths"]:
             return None
-        return self.spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(*record["paths"])
+        reader = self.spark.read.option("mergeSchema", str(merge_schema).lower()).option("basePath", self.data_root)
+        return reader.parquet(*record["paths"]).drop("commit")
 
     def commit(self, paths: list[str], progress=None, **extra) -> dict:
         """Publish ``paths`` as the table's content in one atomic step."""
