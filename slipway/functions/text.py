@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 #: line and paragraph separator (this includes the no-break space).
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 
+#: The same 25 White_Space characters spelled out, for character-set trimming:
+#: U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029,
+#: U+202F, U+205F and U+3000.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 #: A whole value that is one email address: no '@' or blank around a single '@', and a
 #: dot in the host part. Blank here means space, tab, newline, form feed or return.
 EMAIL_PATTERN = r"^[^@ \t\n\f\r]+@[^@ \t\n\f\r]+\.[^@ \t\n\f\r]+\z"
 
-_STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 _LAST_WORD_PATTERN = rf"[^\t\n\x0B\f\r\x{{85}}\p{{Z}}]+\z"
 
 
@@ -27,7 +35,7 @@ def col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace; inner text is kept."""
-    return F.regexp_replace(col(c), F.lit(_STRIP_PATTERN), F.lit(""))
+    return F.trim(col(c), F.lit(WHITESPACE_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:

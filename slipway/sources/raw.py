@@ -23,7 +23,17 @@ def scan_raw(spark: SparkSession, source_dir: str, table: str, columns: list[str
     at the scan, and the projection lets Parquet read only the needed columns.
     """
     df = spark.read.schema(RAW_TABLES[table]).parquet(table_path(source_dir, table))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer splits than the session runs tasks.
+
+    A table stored as a few large row groups would otherwise run all its cleaning in
+    a few tasks. Large tables arrive in many splits and are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def read_found(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
