@@ -468,3 +468,88 @@ def duplicate_staged_keys(spark, source_dir):
 
 def unaccepted_status_values(spark, source_dir):
     return reports.unaccepted_status_values(staged_work_orders(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------------------
+# Whole-warehouse jobs
+# ---------------------------------------------------------------------------------------
+
+
+def transitive_owner_resolution(spark, source_dir):
+    """Connected components of bookings linked by phone, email or hull and name key."""
+    return entities.transitive_owners(staged_bookings(spark, source_dir))
+
+
+def raw_source_schema_check(spark, source_dir):
+    """Missing, extra and mistyped columns of each raw table."""
+    from slipway.sources.schema_check import raw_source_schema_check as check
+
+    return check(_ready(spark), source_dir)
+
+
+def refresh_warehouse_gated(spark, source_dir, as_of=DEFAULT_AS_OF, target=None):
+    """Stage, resolve and report, publishing each layer only when its checks pass."""
+    from slipway.plans.refresh import refresh_warehouse
+
+    raw = {
+        "marina_bookings": raw_bookings(spark, source_dir),
+        "vendor_work_orders": raw_work_orders(spark, source_dir),
+        "subscription_events": raw_events(spark, source_dir),
+    }
+    root = target or session.fresh_dir(spark, "warehouse")
+    return refresh_warehouse(spark, raw, category_map(spark, source_dir), root, as_of)
+
+
+# ---------------------------------------------------------------------------------------
+# Streaming
+# ---------------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark, name):
+    root = session.fresh_dir(spark, name)
+    return f"{root}/checkpoint", f"{root}/table"
+
+
+def _raw_path(source_dir, table):
+    from slipway.sources.raw import table_path
+
+    return table_path(source_dir, table)
+
+
+def stream_work_order_upserts(spark, source_dir):
+    from slipway.streaming import jobs as streams
+
+    cp, target = _stream_dirs(spark, "stream_work_orders")
+    return streams.stream_work_order_upserts(
+        _ready(spark), _raw_path(source_dir, "vendor_work_orders"), category_map(spark, source_dir), cp, target
+    )
+
+
+def stream_booking_appends(spark, source_dir):
+    from slipway.streaming import jobs as streams
+
+    cp, target = _stream_dirs(spark, "stream_bookings")
+    return streams.stream_booking_appends(_ready(spark), _raw_path(source_dir, "marina_bookings"), cp, target)
+
+
+def stream_active_mrr(spark, source_dir):
+    from slipway.streaming import jobs as streams
+
+    cp, target = _stream_dirs(spark, "stream_active_mrr")
+    return streams.stream_active_mrr(_ready(spark), _raw_path(source_dir, "subscription_events"), cp, target)
+
+
+def stream_vendor_hours_windowed(spark, source_dir):
+    from slipway.streaming import jobs as streams
+
+    cp, target = _stream_dirs(spark, "stream_vendor_hours")
+    return streams.stream_vendor_hours_windowed(_ready(spark), _raw_path(source_dir, "vendor_work_orders"), cp, target)
+
+
+def stream_quality_monitor(spark, source_dir):
+    from slipway.streaming import jobs as streams
+
+    cp, target = _stream_dirs(spark, "stream_quality")
+    return streams.stream_quality_monitor(
+        _ready(spark), _raw_path(source_dir, "vendor_work_orders"), category_map(spark, source_dir), cp, target
+    )

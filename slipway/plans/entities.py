@@ -183,3 +183,34 @@ def owner_boat_portfolio(staged: DataFrame) -> DataFrame:
     pairs = rows.groupBy("owner_id", "hull_id").agg(F.count(F.lit(1)).alias("booking_count"))
     boats = canonical_boats(staged)
     return pairs.join(boats, "hull_id", "left").select("owner_id", "hull_id", "boat_id", "boat_name", "booking_count")
+
+
+# ---------------------------------------------------------------------------------------
+# Transitive owners
+# ---------------------------------------------------------------------------------------
+
+
+def transitive_owners(staged: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Connected components of booking ids linked by a shared phone, email, or
+    (hull, name key) pair with a non-empty hull: component id is the smallest booking id
+    in text order, with the component's number of bookings."""
+    from slipway.operators.graph import min_label_components, with_component_size
+
+    rows = owner_inputs(staged)
+    hull_name = F.when(
+        F.col("hull_id").isNotNull() & (F.col("hull_id") != "") & F.col("name_key").isNotNull(),
+        F.concat(F.lit("h:"), F.col("hull_id"), F.lit("|"), F.col("name_key")),
+    )
+    keys = F.array_compact(
+        F.array(
+            F.concat(F.lit("p:"), F.col("phone")),
+            F.concat(F.lit("e:"), F.lower(F.col("email"))),
+            hull_name,
+        )
+    )
+    edges = rows.select(F.col("booking_id").alias("node"), F.explode(keys).alias("key"))
+    nodes = rows.select(F.col("booking_id").alias("node"))
+    labels = with_component_size(min_label_components(nodes, edges, max_rounds))
+    return labels.select(
+        F.col("node").alias("booking_id"), F.col("label").alias("component_id"), F.col("size").alias("component_size")
+    )

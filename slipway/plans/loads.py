@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipway.functions import midnight_after, parse_instant_strict
+from slipway.operators.merge import upsert_by_key
 from slipway.plans.staging import BOOKING_COLUMNS, WORK_ORDER_COLUMNS, clean_bookings, clean_work_orders
 from slipway.sources.store import TableStore
 from slipway.sources.writers import write_day_partitioned
@@ -161,14 +162,6 @@ def selected_versions(raw: DataFrame, first_run: dt.date, start: dt.date, end: d
     return best.select("work_order_id", "_v.*").drop("synced_at")
 
 
-def upsert_by_key(existing: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
-    """Rows of ``batch`` plus rows of ``existing`` whose key the batch does not carry."""
-    if existing is None:
-        return batch
-    kept = existing.join(batch.select(key), key, "left_anti")
-    return kept.unionByName(batch)
-
-
 def staged_upsert_batch(raw: DataFrame, mapping: DataFrame, first_run: dt.date, start: dt.date, end: dt.date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Cleaned rows written by the runs in ``[start, end]``, ``_loaded_at`` = writing run."""
     chosen = selected_versions(raw, first_run, start, end, lookback_days)

@@ -38,7 +38,10 @@ def statement(job: str) -> str:
     if not blocks:
         return body
     ctes = ",\n".join(blocks)
-    if body.upper().startswith("WITH "):
+    head = body.upper()
+    if head.startswith("WITH RECURSIVE "):
+        return f"WITH RECURSIVE {ctes},\n{body[15:]}"
+    if head.startswith("WITH "):
         return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
 
