@@ -553,3 +553,21 @@ def stream_quality_monitor(spark, source_dir):
     return streams.stream_quality_monitor(
         _ready(spark), _raw_path(source_dir, "vendor_work_orders"), category_map(spark, source_dir), cp, target
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Approximate summaries
+# ---------------------------------------------------------------------------------------
+
+
+def approx_distinct_customers_by_marina(spark, source_dir):
+    from slipway.plans.approx import approx_distinct_customers_by_marina as estimate
+
+    return estimate(staged_bookings(spark, source_dir))
+
+
+def approx_frequent_unmapped_labels(spark, source_dir):
+    from slipway.plans.approx import frequent_unmapped_labels
+
+    raw = raw_work_orders(spark, source_dir).select("raw_service_type")
+    return frequent_unmapped_labels(staging.categorize(raw, category_map(spark, source_dir)))
