@@ -571,3 +571,31 @@ def approx_frequent_unmapped_labels(spark, source_dir):
 
     raw = raw_work_orders(spark, source_dir).select("raw_service_type")
     return frequent_unmapped_labels(staging.categorize(raw, category_map(spark, source_dir)))
+
+
+# ---------------------------------------------------------------------------------------
+# Learned predictions
+# ---------------------------------------------------------------------------------------
+
+
+def categorized_raw_work_orders(spark, source_dir):
+    raw = raw_work_orders(spark, source_dir).select("work_order_id", "raw_service_type")
+    return staging.categorize(raw, category_map(spark, source_dir))
+
+
+def predict_service_category(spark, source_dir):
+    from slipway.plans import learning
+
+    return learning.predict_service_category(categorized_raw_work_orders(spark, source_dir))
+
+
+def predict_work_order_hours(spark, source_dir):
+    from slipway.plans import learning
+
+    return learning.predict_work_order_hours(final_work_orders(spark, source_dir))
+
+
+def predict_subscription_churn(spark, source_dir):
+    from slipway.plans import learning
+
+    return learning.predict_subscription_churn(raw_events(spark, source_dir))
