@@ -138,7 +138,8 @@ def last_writing_run(
     created = parse_instant_strict("created_at", "created_at")
     later_start = start + DAY if start == first_run else start
     lo = F.greatest(midnight_after("synced_at"), _lit_ts(later_start))
-    hi = F.least(F.date_trunc("DAY", created + F.expr(f"INTERVAL {int(lookback_days)} DAYS")), _lit_ts(end))
+    # least() skips NULLs, so a row without a creation time must stay unselected here
+    hi = F.when(created.isNotNull(), F.least(F.date_trunc("DAY", created + F.expr(f"INTERVAL {int(lookback_days)} DAYS")), _lit_ts(end)))
     by_first_run = F.when(F.lit(start == first_run) & (F.col("synced_at") < _lit_ts(first_run)), _lit_ts(first_run))
     return raw.withColumn("_run", F.when(lo <= hi, hi).otherwise(by_first_run))
 
@@ -229,10 +230,11 @@ def late_arriving(raw: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFra
     first_run, _ = work_order_run_bounds(raw)
     created = parse_instant_strict("created_at", "created_at")
     first = raw.groupBy("work_order_id").agg(
-        F.min(F.struct(F.col("synced_at").alias("s"), created.alias("c"))).alias("_first")
+        F.min(F.struct(F.col("synced_at").alias("s"), created.isNull().alias("n"), created.alias("c"))).alias("_first")
     )
     s, c = F.col("_first.s"), F.col("_first.c")
-    closed = midnight_after(s) > c + F.expr(f"INTERVAL {int(lookback_days)} DAYS")
+    # without a creation time no lookback run ever selects the row
+    closed = F.coalesce(midnight_after(s) > c + F.expr(f"INTERVAL {int(lookback_days)} DAYS"), F.lit(True))
     late = first.where((s >= _lit_ts(first_run)) & closed)
     return late.select(
         "work_order_id",

@@ -15,7 +15,8 @@ from slipway.plans.common import COMPLETED, exact_mean, round2, ts
 
 
 def completed_flag() -> F.Column:
-    return (F.col("status") == F.lit(COMPLETED)) & F.col("completed_at_utc").isNotNull()
+    """True for completed work orders; false (never NULL) otherwise."""
+    return F.col("status").eqNullSafe(F.lit(COMPLETED)) & F.col("completed_at_utc").isNotNull()
 
 
 def turnaround_minutes() -> F.Column:
