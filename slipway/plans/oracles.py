@@ -21,19 +21,23 @@ def _text(name: str) -> str:
 
 def statement(job: str) -> str:
     """The SQL of ``job`` with its ``-- include <block>`` lines expanded (once each)."""
-    body = _text(job)
+    return expand(_text(job))
+
+
+def expand(body: str) -> str:
+    """Expand ``-- include <block>`` lines of ``body`` into leading CTEs (once each)."""
     blocks: list[str] = []
     seen: set[str] = set()
 
-    def expand(text: str) -> None:
+    def collect(text: str) -> None:
         for name in _INCLUDE.findall(text):
             if name not in seen:
                 seen.add(name)
                 inner = _text(name)
-                expand(inner)
+                collect(inner)
                 blocks.append(inner.strip())
 
-    expand(body)
+    collect(body)
     body = _INCLUDE.sub("", body).strip()
     if not blocks:
         return body
