@@ -107,7 +107,7 @@ def load_bookings(
 
 def write_staged_bookings(staged: DataFrame, path: str) -> None:
     """Bookings layout: day of ``_loaded_at`` partitions, ``marina_code`` order in files."""
-    write_day_partitioned(staged, path, "_loaded_at", "load_date", ["marina_code"], ["booking_id"])
+    write_day_partitioned(staged, path, "_loaded_at", "load_date", ["marina_code"])
 
 
 def read_staged_bookings(store: TableStore) -> DataFrame:
@@ -148,7 +148,9 @@ def selected_versions(raw: DataFrame, first_run: dt.date, start: dt.date, end: d
     """Per work order written by a run in ``[start, end]``: the raw version the last such
     run writes (latest sync; equal sync times go to the greater status text), with
     ``_run`` = that run's midnight. One aggregation by id, combined map-side."""
-    runs = last_writing_run(raw, first_run, start, end, lookback_days).where(F.col("_run").isNotNull())
+    # Rows no run selects carry a NULL run, which orders below every run, so they are
+    # dropped after the aggregation; filtering first would move the parsing into the scan.
+    runs = last_writing_run(raw, first_run, start, end, lookback_days)
     order = F.struct(
         F.col("_run"),
         F.col("synced_at"),
@@ -159,7 +161,7 @@ def selected_versions(raw: DataFrame, first_run: dt.date, start: dt.date, end: d
         F.col("vendor_name"),
         F.col("raw_service_type"),
     )
-    best = runs.groupBy("work_order_id").agg(F.max(order).alias("_v"))
+    best = runs.groupBy("work_order_id").agg(F.max(order).alias("_v")).where(F.col("_v._run").isNotNull())
     return best.select("work_order_id", "_v.*").drop("synced_at")
 
 
@@ -200,7 +202,7 @@ def load_work_orders(
 
 def write_staged_work_orders(staged: DataFrame, path: str) -> None:
     """Work-order layout: day of ``created_at_utc`` partitions, ``vendor_name`` order in files."""
-    write_day_partitioned(staged, path, "created_at_utc", "created_date", ["vendor_name"], ["work_order_id"])
+    write_day_partitioned(staged, path, "created_at_utc", "created_date", ["vendor_name"])
 
 
 def read_staged_work_orders(store: TableStore) -> DataFrame:

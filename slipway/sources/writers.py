@@ -12,19 +12,18 @@ def write_day_partitioned(
     day_of: Column | str,
     partition_name: str,
     cluster_by: list[str] = (),
-    balance_by: list[str] = (),
 ) -> None:
     """Write ``df`` under ``path`` partitioned by the UTC date of ``day_of``.
 
-    Rows are range-partitioned on (day, cluster columns, balance columns) so each task
-    writes a contiguous slice of days (few files per day) and a day that holds most of
-    the rows is still split across many tasks; within files rows are sorted by the
-    cluster columns, which keeps Parquet min/max statistics selective for them.
+    A ``REBALANCE`` on the day hands each day to one writer task, while adaptive
+    execution splits a day that holds many rows (all bookings of one load share a day)
+    into tasks of the advisory size and packs small days together, so files stay few
+    and large. Within files rows are sorted by the cluster columns, which keeps Parquet
+    min/max statistics selective for them.
     """
     day = F.to_date(F.col(day_of) if isinstance(day_of, str) else day_of)
-    out = df.withColumn(partition_name, day)
-    keys = [partition_name, *cluster_by, *balance_by]
-    out = out.repartitionByRange(*keys).sortWithinPartitions(partition_name, *cluster_by)
+    out = df.withColumn(partition_name, day).hint("rebalance", partition_name)
+    out = out.sortWithinPartitions(partition_name, *cluster_by)
     out.write.mode("errorifexists").partitionBy(partition_name).parquet(path)
 
 
