@@ -28,13 +28,20 @@ UNITS = ["USD", "HOURS", "HOURS_PER_JOB", "COUNT"]
 
 def executive_kpis(active: DataFrame, work_orders: DataFrame, as_of: str) -> DataFrame:
     """All ten KPI slices stacked: three company rows (present even on empty input),
-    two per owner bucket, three per vendor and two per vendor with a completed job."""
+    two per owner bucket, three per vendor and two per vendor with a completed job.
+
+    Revenue slices derive from one per-owner aggregate and vendor slices from one
+    per-vendor aggregate; the company rows are exact sums of those (decimal money and
+    whole minutes), so each input is aggregated once.
+    """
+    owners = revenue.owner_totals(active)
+    totals = vendors.vendor_totals(work_orders)
     money = {"ACTIVE_MRR": ("active_mrr", "USD"), "ARR": ("arr", "USD")}
     slices = [
-        to_metric_rows(revenue.company_revenue(active), "REVENUE", "COMPANY", F.lit("ALL"), money),
-        to_metric_rows(revenue.owner_revenue(active), "REVENUE", "OWNER", F.col("owner_key"), money),
+        to_metric_rows(revenue.company_from_owner_totals(owners), "REVENUE", "COMPANY", F.lit("ALL"), money),
+        to_metric_rows(revenue.revenue_from_totals(owners), "REVENUE", "OWNER", F.col("owner_key"), money),
         to_metric_rows(
-            vendors.vendor_utilization(work_orders),
+            vendors.utilization_from_totals(totals),
             "VENDOR_UTILIZATION",
             "VENDOR",
             F.col("vendor_name"),
@@ -45,7 +52,7 @@ def executive_kpis(active: DataFrame, work_orders: DataFrame, as_of: str) -> Dat
             },
         ),
         to_metric_rows(
-            vendors.vendor_response_time(work_orders),
+            vendors.response_from_totals(totals),
             "VENDOR_RESPONSE_TIME",
             "VENDOR",
             F.col("vendor_name"),
@@ -55,7 +62,7 @@ def executive_kpis(active: DataFrame, work_orders: DataFrame, as_of: str) -> Dat
             },
         ),
         to_metric_rows(
-            vendors.company_response_time(work_orders),
+            vendors.company_response_from_totals(totals),
             "VENDOR_RESPONSE_TIME",
             "COMPANY",
             F.lit("ALL"),

@@ -52,24 +52,37 @@ def active_subscriptions(events: DataFrame, owners: DataFrame) -> DataFrame:
     return joined.select("sub_id", "customer_email", "plan_name", "mrr_amount", "owner_id", "owner_name")
 
 
-def revenue_measures(amount: F.Column) -> list[F.Column]:
+def revenue_measures(total: F.Column) -> list[F.Column]:
     """``active_mrr`` (exact sum, cents) and ``arr`` (unrounded sum times 12, cents)."""
-    total = F.sum(amount)
     return [
         round2(total).cast("double").alias("active_mrr"),
         round2(total * F.lit(12)).cast("double").alias("arr"),
     ]
 
 
+def owner_totals(active: DataFrame) -> DataFrame:
+    """Exact MRR sum per owner id; subscriptions without an owner pool as UNMATCHED."""
+    keyed = active.withColumn("owner_key", F.coalesce(F.col("owner_id"), F.lit("UNMATCHED")))
+    return keyed.groupBy("owner_key").agg(F.sum("mrr_amount").alias("_mrr"))
+
+
+def revenue_from_totals(totals: DataFrame) -> DataFrame:
+    return totals.select("owner_key", *revenue_measures(F.col("_mrr")))
+
+
+def company_from_owner_totals(totals: DataFrame) -> DataFrame:
+    """One row: the exact sum of the owners' sums (NULL when no amount)."""
+    return totals.agg(*revenue_measures(F.sum("_mrr")))
+
+
 def company_revenue(active: DataFrame) -> DataFrame:
     """One row: company active MRR and ARR (NULL when no amount)."""
-    return active.agg(*revenue_measures(F.col("mrr_amount")))
+    return active.agg(*revenue_measures(F.sum("mrr_amount")))
 
 
 def owner_revenue(active: DataFrame) -> DataFrame:
     """Active MRR and ARR per owner id; subscriptions without an owner pool as UNMATCHED."""
-    keyed = active.withColumn("owner_key", F.coalesce(F.col("owner_id"), F.lit("UNMATCHED")))
-    return keyed.groupBy("owner_key").agg(*revenue_measures(F.col("mrr_amount")))
+    return revenue_from_totals(owner_totals(active))
 
 
 def top_owners_by_mrr(revenue: DataFrame, owners: DataFrame, limit: int = 100) -> DataFrame:

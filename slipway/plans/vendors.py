@@ -48,26 +48,52 @@ def hours_measures(hours: str = "hours", jobs: str = "jobs") -> tuple[F.Column,
     return round2(total).cast("double"), F.when(F.col(jobs) > 0, round2(per_job).cast("double"))
 
 
-def vendor_utilization(work_orders: DataFrame) -> DataFrame:
-    """Per vendor (as stored) over all statuses: billable hours, distinct jobs, hours per job."""
-    per_job = work_orders.groupBy("vendor_name", "work_order_id").agg(F.sum(exact_hours(F.col("hours_spent"))).alias("h"))
-    per_vendor = per_job.groupBy("vendor_name").agg(F.sum("h").alias("hours"), F.count("work_order_id").alias("jobs"))
-    total, per = hours_measures()
-    return per_vendor.select(
+def vendor_totals(work_orders: DataFrame) -> DataFrame:
+    """Per vendor (as stored, NULL a group): exact hours sum, distinct jobs, and over
+    completed rows the summed turnaround minutes, row count and rows with an id.
+
+    One aggregation per (vendor, job) followed by one per vendor; every KPI of the
+    vendor slices and the company turnaround derive from these sums exactly.
+    """
+    done = completed_flag()
+    per_job = work_orders.groupBy("vendor_name", "work_order_id").agg(
+        F.sum(exact_hours(F.col("hours_spent"))).alias("h"),
+        F.sum(F.when(done, turnaround_minutes())).alias("m"),
+        F.count_if(done).alias("c"),
+    )
+    return per_job.groupBy("vendor_name").agg(
+        F.sum("h").alias("hours"),
+        F.count("work_order_id").alias("jobs"),
+        F.sum("m").alias("_minutes"),
+        F.sum("c").alias("_rows"),
+        F.sum(F.when(F.col("work_order_id").isNotNull(), F.col("c"))).alias("completed_job_count"),
+    )
+
+
+def utilization_from_totals(totals: DataFrame) -> DataFrame:
+    total, per_job = hours_measures()
+    return totals.select(
         "vendor_name",
         total.alias("total_billable_hours"),
         F.col("jobs").alias("total_jobs"),
-        per.alias("utilization_hours_per_job"),
+        per_job.alias("utilization_hours_per_job"),
     )
 
 
-def _minutes_totals(done: DataFrame, *keys: str) -> DataFrame:
-    minutes = turnaround_minutes()
-    return done.groupBy(*keys).agg(
-        F.sum(minutes).alias("_minutes"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.count("work_order_id").alias("completed_job_count"),
-    )
+def response_from_totals(totals: DataFrame) -> DataFrame:
+    done = totals.where(F.col("_rows") > 0)
+    return done.select("vendor_name", _avg_hours().alias("avg_response_hours"), F.col("completed_job_count").cast("bigint"))
+
+
+def company_response_from_totals(totals: DataFrame) -> DataFrame:
+    """One row always; NULL when no job is completed."""
+    sums = totals.agg(F.sum("_minutes").alias("_minutes"), F.sum("_rows").alias("_rows"))
+    return sums.select(F.when(F.col("_rows") > 0, _avg_hours()).alias("avg_response_hours"))
+
+
+def vendor_utilization(work_orders: DataFrame) -> DataFrame:
+    """Per vendor (as stored) over all statuses: billable hours, distinct jobs, hours per job."""
+    return utilization_from_totals(vendor_totals(work_orders))
 
 
 def _avg_hours(minutes: str = "_minutes", rows: str = "_rows") -> F.Column:
@@ -77,14 +103,12 @@ def _avg_hours(minutes: str = "_minutes", rows: str = "_rows") -> F.Column:
 
 def vendor_response_time(work_orders: DataFrame) -> DataFrame:
     """Per vendor with a completed job: mean turnaround hours and completed job count."""
-    totals = _minutes_totals(work_orders.where(completed_flag()), "vendor_name")
-    return totals.select("vendor_name", _avg_hours().alias("avg_response_hours"), "completed_job_count")
+    return response_from_totals(vendor_totals(work_orders))
 
 
 def company_response_time(work_orders: DataFrame) -> DataFrame:
     """One row: mean turnaround over all completed jobs (NULL when there are none)."""
-    totals = _minutes_totals(work_orders.where(completed_flag()))
-    return totals.select(_avg_hours().alias("avg_response_hours"))
+    return company_response_from_totals(vendor_totals(work_orders))
 
 
 def vendor_turnaround_percentiles(work_orders: DataFrame) -> DataFrame:
