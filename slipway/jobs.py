@@ -9,13 +9,11 @@ return what was committed there.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipway import session
-from slipway.functions import digits_only, normalize_identifier, parse_instant, parse_instant_strict, parse_money, strip
+from slipway.functions import normalize_identifier, parse_instant, parse_instant_strict, parse_money, strip
 from slipway.functions.parse import coerce_number
 from slipway.functions.text import contact_email, contact_phone, name_key
 from slipway.plans import entities, kpis, loads, reports, revenue, staging, vendors

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slipway.functions.text import strip
@@ -53,26 +53,16 @@ def validated_category_map(mapping: DataFrame) -> DataFrame:
         "raw_service_type",
         "standard_category",
     )
-    per_key = F.count(F.lit(1)).over(_by_label_key())
-    bad = (
+    per_key = F.count(F.lit(1)).over(Window.partitionBy("label_key"))
+    problem = (
         F.when(F.col("raw_service_type").isNull(), F.lit("NULL label"))
         .when(F.col("standard_category").isNull(), F.lit("NULL category"))
         .when(F.col("label_key") == "", F.lit("empty label"))
         .when(per_key > 1, F.lit("duplicate normalized label"))
     )
-    return keyed.withColumn("_bad", bad).select(
-        F.when(
-            F.col("_bad").isNull(), F.col("label_key")
-        ).otherwise(F.raise_error(F.concat(F.lit("service category lookup: "), F.col("_bad"), F.lit(" "), F.coalesce("raw_service_type", F.lit("NULL"))))).alias("label_key"),
-        "raw_service_type",
-        "standard_category",
-    )
-
-
-def _by_label_key():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("label_key")
+    message = F.concat(F.lit("service category lookup: "), F.col("_problem"), F.lit(" "), F.coalesce("raw_service_type", F.lit("NULL")))
+    checked = F.when(F.col("_problem").isNull(), F.col("label_key")).otherwise(F.raise_error(message))
+    return keyed.withColumn("_problem", problem).select(checked.alias("label_key"), "raw_service_type", "standard_category")
 
 
 def load_category_map(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Approximate summaries against exact answers, and learned models against their bars."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from slipway import jobs

@@ -7,7 +7,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from slipway.plans import entities, kpis, loads, revenue, staging
 from slipway.sources.raw import validated_category_map
