@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipway.functions import midnight_after, parse_instant_strict
-from slipway.operators.merge import upsert_by_key
 from slipway.plans.staging import BOOKING_COLUMNS, WORK_ORDER_COLUMNS, clean_bookings, clean_work_orders
 from slipway.sources.store import TableStore
 from slipway.sources.writers import write_day_partitioned
@@ -193,11 +192,31 @@ def load_work_orders(
         return None
     end = min(last_run, start + DAY * (max_runs - 1)) if max_runs else last_run
     batch = staged_upsert_batch(raw, mapping, first_run, start, end, lookback_days)
-    current = store.read()
-    merged = upsert_by_key(None if current is None else current.select(*WORK_ORDER_COLUMNS, "_loaded_at"), batch, "work_order_id")
     data_dir = store.new_data_dir()
-    (write or write_staged_work_orders)(merged, data_dir)
-    return store.replace(data_dir, progress=_day_str(end))
+    current = store.read()
+    if current is None:
+        (write or write_staged_work_orders)(batch, data_dir)
+        return store.commit(store.leaf_dirs(data_dir), progress=_day_str(end))
+    rewrite, touched = rewrite_touched_days(current, batch, "work_order_id", "created_date", "created_at_utc")
+    (write or write_staged_work_orders)(rewrite, data_dir)
+    return store.replace_partitions(data_dir, touched, progress=_day_str(end))
+
+
+def rewrite_touched_days(current: DataFrame, batch: DataFrame, key: str, day_col: str, day_of: str) -> tuple[DataFrame, set[str]]:
+    """Rows to write for an upsert that rewrites only the day partitions it touches.
+
+    Touched days are the days of the batch rows and the stored days of the ids the
+    batch replaces (an id's day moves when its creation time changes). The set of days
+    is bounded by the calendar, so it is collected; the stored rows are read with
+    partition pruning on those days.
+    """
+    keys = batch.select(key).distinct()
+    batch_days = batch.select(F.to_date(day_of).alias(day_col))
+    replaced_days = current.join(keys, key, "left_semi").select(day_col)
+    touched = {str(r[0]) for r in batch_days.union(replaced_days).distinct().collect()}
+    kept = current.where(F.col(day_col).cast("string").isin(sorted(touched))).join(keys, key, "left_anti")
+    columns = [c for c in batch.columns]
+    return kept.select(*columns).unionByName(batch), touched
 
 
 def write_staged_work_orders(staged: DataFrame, path: str) -> None:

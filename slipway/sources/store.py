@@ -99,6 +99,21 @@ class TableStore:
         record["version"] = version
         return record
 
+    def leaf_dirs(self, data_dir: str) -> list[str]:
+        """The partition folders (``name=value``) directly under ``data_dir``."""
+        statuses = self._fs.listStatus(self._path(data_dir))
+        return sorted(
+            f"{data_dir}/{st.getPath().getName()}" for st in statuses if st.isDirectory() and "=" in st.getPath().getName()
+        )
+
+    def replace_partitions(self, data_dir: str, touched: set[str], progress=None) -> dict:
+        """Commit the partition folders under ``data_dir`` in place of the committed
+        folders whose partition value is in ``touched``; other partitions stay."""
+        record = self.latest()
+        old = [] if record is None else record["paths"]
+        kept = [p for p in old if p.rsplit("=", 1)[-1] not in touched]
+        return self.commit(kept + self.leaf_dirs(data_dir), progress)
+
     def append(self, data_dir: str, progress=None) -> dict:
         """Commit the current paths plus ``data_dir``."""
         record = self.latest()
