@@ -66,3 +66,26 @@ def quality_report(
 def failed_checks(report: DataFrame) -> list[tuple[str, int]]:
     """Collect the (small) report and return the failing checks."""
     return [(r["check_name"], r["failures"]) for r in report.collect() if not r["passed"]]
+
+
+class QualityGateFailed(Exception):
+    """Raised by :func:`publish_if_valid` with the failing checks."""
+
+    def __init__(self, failures: list[tuple[str, int]]):
+        super().__init__(", ".join(f"{name}: {n}" for name, n in failures))
+        self.failures = failures
+
+
+def publish_if_valid(df: DataFrame, report, store, writer, progress=None) -> DataFrame:
+    """Write ``df`` to a fresh folder of ``store``, run ``report`` (a function from the
+    written table to its check report) on the written files, and commit the folder only
+    when every check passes. On failure nothing is committed, the stored table keeps its
+    previous version, and :class:`QualityGateFailed` lists the failing checks."""
+    data_dir = store.new_data_dir()
+    writer(df, data_dir)
+    written = df.sparkSession.read.parquet(data_dir).select(*df.columns)
+    failures = failed_checks(report(written))
+    if failures:
+        raise QualityGateFailed(failures)
+    store.replace(data_dir, progress)
+    return store.read().select(*df.columns)

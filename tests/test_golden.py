@@ -212,3 +212,19 @@ def test_second_booking_load_keeps_first_version(spark):
     assert final["B01"].slip_fee == Decimal("1200.50")
     assert final["B11"]._loaded_at == ts("2024-03-11 00:00:00")
     assert len(final) == 11
+
+
+def test_failed_gate_keeps_the_published_table(spark, staged, scratch_dir):
+    from slipway.operators.quality import QualityGateFailed, publish_if_valid
+    from slipway.plans import reports
+    from slipway.sources.store import TableStore
+    from slipway.sources.writers import write_sorted
+
+    store = TableStore(spark, f"{scratch_dir}/boats")
+    boats = entities.canonical_boats(staged)
+    publish_if_valid(boats, reports.boats_quality_report, store, write_sorted)
+    before = sorted(tuple(r) for r in store.read().collect())
+    dirty = boats.unionByName(boats.limit(1))
+    with pytest.raises(QualityGateFailed, match="unique_hull_id"):
+        publish_if_valid(dirty, reports.boats_quality_report, store, write_sorted)
+    assert sorted(tuple(r) for r in store.read().select(*boats.columns).collect()) == before
