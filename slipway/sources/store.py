@@ -74,8 +74,12 @@ class TableStore:
     def data_root(self) -> str:
         return f"{self.root}/data"
 
-    def read(self, merge_schema: bool = True) -> DataFrame | None:
-        """The committed table, or None before the first commit."""
+    def read(self, merge_schema: bool = False) -> DataFrame | None:
+        """The committed table, or None before the first commit.
+
+        ``merge_schema`` unions the column sets of all files (for tables whose columns
+        change between commits); otherwise the schema comes from one footer.
+        """
         record = self.latest()
         if record is None or not record["paths"]:
             return None
