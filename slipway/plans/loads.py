@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from slipway.functions import midnight_after, parse_instant_strict
 from slipway.plans.staging import BOOKING_COLUMNS, WORK_ORDER_COLUMNS, clean_bookings, clean_work_orders
+from slipway.sources.raw import broadcast_if_small
 from slipway.sources.store import TableStore
 from slipway.sources.writers import write_day_partitioned
 
@@ -61,7 +62,10 @@ def first_version_rows(raw: DataFrame, existing_ids: DataFrame | None = None) ->
     day = F.to_date("synced_at")
     first_day = raw.groupBy("booking_id").agg(F.min(day).alias("_first_day"))
     if existing_ids is not None:
-        first_day = first_day.join(existing_ids, "booking_id", "left_anti")
+        # Probe the stored ids with the batch's ids (broadcast when their count allows),
+        # so a daily load scans the stored ids instead of shuffling all of them.
+        stored = existing_ids.join(broadcast_if_small(first_day.select("booking_id")), "booking_id", "left_semi")
+        first_day = first_day.join(stored, "booking_id", "left_anti")
     return raw.join(first_day, "booking_id").where(day == F.col("_first_day")).drop("_first_day")
 
 
@@ -86,14 +90,15 @@ def load_bookings(
     or None when nothing was pending.
     """
     done = store.progress()
-    days = bookings_batch_days(raw if done is None else raw.where(F.to_date("synced_at") > F.lit(done).cast("date")))
+    # Sync-time ranges are written as timestamp comparisons so Parquet statistics can
+    # skip row groups outside the pending days.
+    pending = raw if done is None else raw.where(F.col("synced_at") >= _lit_ts(dt.date.fromisoformat(done) + DAY))
+    days = bookings_batch_days(pending)
     if not days:
         return None
     days = days[:max_batches] if max_batches else days
     last = days[-1]
-    batch = raw.where(F.to_date("synced_at") <= F.lit(_day_str(last)).cast("date"))
-    if done is not None:
-        batch = batch.where(F.to_date("synced_at") > F.lit(done).cast("date"))
+    batch = pending.where(F.col("synced_at") < _lit_ts(last + DAY))
     current = store.read()
     existing_ids = None if current is None else current.select("booking_id").distinct()
     if existing_ids is not None:
