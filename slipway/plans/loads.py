@@ -215,7 +215,7 @@ def rewrite_touched_days(current: DataFrame, batch: DataFrame, key: str, day_col
     is bounded by the calendar, so it is collected; the stored rows are read with
     partition pruning on those days.
     """
-    keys = batch.select(key).distinct()
+    keys = broadcast_if_small(batch.select(key).distinct())
     batch_days = batch.select(F.to_date(day_of).alias(day_col))
     replaced_days = current.join(keys, key, "left_semi").select(day_col)
     touched = {str(r[0]) for r in batch_days.union(replaced_days).distinct().collect()}
