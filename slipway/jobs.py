@@ -354,15 +354,15 @@ def completed_turnaround(spark, source_dir):
 
 
 def vendor_utilization(spark, source_dir):
-    return vendors.vendor_utilization(final_work_orders(spark, source_dir))
+    return vendors.vendor_utilization(final_work_orders(spark, source_dir), ids_unique=True)
 
 
 def vendor_response_time(spark, source_dir):
-    return vendors.vendor_response_time(final_work_orders(spark, source_dir))
+    return vendors.vendor_response_time(final_work_orders(spark, source_dir), ids_unique=True)
 
 
 def company_response_time(spark, source_dir):
-    return vendors.company_response_time(final_work_orders(spark, source_dir))
+    return vendors.company_response_time(final_work_orders(spark, source_dir), ids_unique=True)
 
 
 def vendor_turnaround_percentiles(spark, source_dir):
@@ -422,14 +422,23 @@ def booking_version_conflicts(spark, source_dir):
 
 
 def executive_kpis_frame(spark, source_dir, as_of=DEFAULT_AS_OF):
-    return kpis.executive_kpis(active(spark, source_dir), final_work_orders(spark, source_dir), as_of)
+    return kpis.executive_kpis(active(spark, source_dir), final_work_orders(spark, source_dir), as_of, ids_unique=True)
 
 
 def executive_kpis(spark, source_dir, as_of=DEFAULT_AS_OF, target=None):
     """The KPI mart, replacing the stored mart in full (rows ordered by group and
-    dimension type within files); returns the stored mart."""
-    mart = executive_kpis_frame(spark, source_dir, as_of)
-    return _replace(spark, mart, target, "executive_kpis", ["metric_group", "dimension_type"])
+    dimension type within files); returns the stored mart.
+
+    The per-owner and per-vendor aggregates every slice reads are persisted for the
+    write and released after it, so the work-order table is built once."""
+    owner_totals = revenue.owner_totals(active(spark, source_dir)).persist()
+    vendor_totals = vendors.vendor_totals(final_work_orders(spark, source_dir), ids_unique=True).persist()
+    try:
+        mart = kpis.kpis_from_totals(owner_totals, vendor_totals, as_of)
+        return _replace(spark, mart, target, "executive_kpis", ["metric_group", "dimension_type"])
+    finally:
+        owner_totals.unpersist()
+        vendor_totals.unpersist()
 
 
 def bookings_quality_report(spark, source_dir):

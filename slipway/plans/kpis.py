@@ -26,16 +26,16 @@ METRIC_NAMES = [
 UNITS = ["USD", "HOURS", "HOURS_PER_JOB", "COUNT"]
 
 
-def executive_kpis(active: DataFrame, work_orders: DataFrame, as_of: str) -> DataFrame:
+def executive_kpis(active: DataFrame, work_orders: DataFrame, as_of: str, ids_unique: bool = False) -> DataFrame:
     """All ten KPI slices stacked: three company rows (present even on empty input),
-    two per owner bucket, three per vendor and two per vendor with a completed job.
+    two per owner bucket, three per vendor and two per vendor with a completed job."""
+    return kpis_from_totals(revenue.owner_totals(active), vendors.vendor_totals(work_orders, ids_unique), as_of)
 
-    Revenue slices derive from one per-owner aggregate and vendor slices from one
-    per-vendor aggregate; the company rows are exact sums of those (decimal money and
-    whole minutes), so each input is aggregated once.
-    """
-    owners = revenue.owner_totals(active)
-    totals = vendors.vendor_totals(work_orders)
+
+def kpis_from_totals(owners: DataFrame, totals: DataFrame, as_of: str) -> DataFrame:
+    """The mart from one per-owner aggregate and one per-vendor aggregate; the company
+    rows are exact sums of those (decimal money and whole minutes). Callers that run
+    the mart once may persist the two aggregates, which each slice reads."""
     money = {"ACTIVE_MRR": ("active_mrr", "USD"), "ARR": ("arr", "USD")}
     slices = [
         to_metric_rows(revenue.company_from_owner_totals(owners), "REVENUE", "COMPANY", F.lit("ALL"), money),

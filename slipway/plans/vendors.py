@@ -48,19 +48,26 @@ def hours_measures(hours: str = "hours", jobs: str = "jobs") -> tuple[F.Column,
     return round2(total).cast("double"), F.when(F.col(jobs) > 0, round2(per_job).cast("double"))
 
 
-def vendor_totals(work_orders: DataFrame) -> DataFrame:
+def vendor_totals(work_orders: DataFrame, ids_unique: bool = False) -> DataFrame:
     """Per vendor (as stored, NULL a group): exact hours sum, distinct jobs, and over
     completed rows the summed turnaround minutes, row count and rows with an id.
 
-    One aggregation per (vendor, job) followed by one per vendor; every KPI of the
-    vendor slices and the company turnaround derive from these sums exactly.
+    Distinct jobs need one aggregation per (vendor, job) first, unless the caller
+    guarantees one row per work order (``ids_unique``, true of the loaded staging
+    table), which saves a shuffle of the whole table.
     """
     done = completed_flag()
-    per_job = work_orders.groupBy("vendor_name", "work_order_id").agg(
-        F.sum(exact_hours(F.col("hours_spent"))).alias("h"),
-        F.sum(F.when(done, turnaround_minutes())).alias("m"),
-        F.count_if(done).alias("c"),
+    per_job = work_orders.select(
+        "vendor_name",
+        "work_order_id",
+        exact_hours(F.col("hours_spent")).alias("h"),
+        F.when(done, turnaround_minutes()).alias("m"),
+        done.cast("int").alias("c"),
     )
+    if not ids_unique:
+        per_job = per_job.groupBy("vendor_name", "work_order_id").agg(
+            F.sum("h").alias("h"), F.sum("m").alias("m"), F.sum("c").alias("c")
+        )
     return per_job.groupBy("vendor_name").agg(
         F.sum("h").alias("hours"),
         F.count("work_order_id").alias("jobs"),
@@ -91,9 +98,9 @@ def company_response_from_totals(totals: DataFrame) -> DataFrame:
     return sums.select(F.when(F.col("_rows") > 0, _avg_hours()).alias("avg_response_hours"))
 
 
-def vendor_utilization(work_orders: DataFrame) -> DataFrame:
+def vendor_utilization(work_orders: DataFrame, ids_unique: bool = False) -> DataFrame:
     """Per vendor (as stored) over all statuses: billable hours, distinct jobs, hours per job."""
-    return utilization_from_totals(vendor_totals(work_orders))
+    return utilization_from_totals(vendor_totals(work_orders, ids_unique))
 
 
 def _avg_hours(minutes: str = "_minutes", rows: str = "_rows") -> F.Column:
@@ -101,14 +108,14 @@ def _avg_hours(minutes: str = "_minutes", rows: str = "_rows") -> F.Column:
     return round2(exact_mean(F.col(minutes), F.col(rows), 60)).cast("double")
 
 
-def vendor_response_time(work_orders: DataFrame) -> DataFrame:
+def vendor_response_time(work_orders: DataFrame, ids_unique: bool = False) -> DataFrame:
     """Per vendor with a completed job: mean turnaround hours and completed job count."""
-    return response_from_totals(vendor_totals(work_orders))
+    return response_from_totals(vendor_totals(work_orders, ids_unique))
 
 
-def company_response_time(work_orders: DataFrame) -> DataFrame:
+def company_response_time(work_orders: DataFrame, ids_unique: bool = False) -> DataFrame:
     """One row: mean turnaround over all completed jobs (NULL when there are none)."""
-    return company_response_from_totals(vendor_totals(work_orders))
+    return company_response_from_totals(vendor_totals(work_orders, ids_unique))
 
 
 def vendor_turnaround_percentiles(work_orders: DataFrame) -> DataFrame:

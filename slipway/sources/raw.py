@@ -22,18 +22,37 @@ def scan_raw(spark: SparkSession, source_dir: str, table: str, columns: list[str
     The schema is declared rather than inferred, so a source that changed type fails
     at the scan, and the projection lets Parquet read only the needed columns.
     """
-    df = spark.read.schema(RAW_TABLES[table]).parquet(table_path(source_dir, table))
-    return spread(df.select(*columns) if columns else df)
+    path = table_path(source_dir, table)
+    df = spark.read.schema(RAW_TABLES[table]).parquet(path)
+    df = df.select(*columns) if columns else df
+    return spread(df, path)
 
 
-def spread(df: DataFrame) -> DataFrame:
+#: Tables smaller than this are never spread: their work is too small to parallelize.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a file or a folder)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
+
+
+def spread(df: DataFrame, path: str | None = None) -> DataFrame:
     """Round-robin a scan that arrives in fewer splits than the session runs tasks.
 
     A table stored as a few large row groups would otherwise run all its cleaning in
-    a few tasks. Large tables arrive in many splits and are left as they are.
+    a few tasks. Tables that arrive in many splits are left as they are (the split
+    count reuses the scan's own file listing), and so are tiny ones.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    if path is not None and stored_bytes(df.sparkSession, path) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(target)
 
 
 def read_found(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
