@@ -606,3 +606,19 @@ def predict_subscription_churn(spark, source_dir):
     from slipway.plans import learning
 
     return learning.predict_subscription_churn(raw_events(spark, source_dir))
+
+
+def referential_integrity_report(spark, source_dir):
+    """Orphan checks between subscriptions, owners, boats, work orders, vendors and the
+    category lookup."""
+    staged = staged_bookings(spark, source_dir)
+    o = entities.canonical_owners(staged)
+    wo = final_work_orders(spark, source_dir)
+    return reports.referential_integrity_report(
+        revenue.active_subscriptions(raw_events(spark, source_dir), o),
+        o,
+        entities.canonical_boats(staged),
+        wo,
+        category_map(spark, source_dir),
+        vendors.vendor_dimension(wo),
+    )
