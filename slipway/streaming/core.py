@@ -69,9 +69,25 @@ def _upsert_many(existing: DataFrame | None, batch: DataFrame, keys: list[str])
     return kept.unionByName(batch)
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep keyed state in RocksDB (on executor disk, checkpointed) unless the session
+    already chose a state store: the jobs hold one state entry per work order, booking
+    or subscription, which outgrows executor memory at scale. The choice is recorded in
+    each query's checkpoint, so restarts keep the store they began with."""
+    current = spark.conf.get(STATE_STORE_CONF, IN_MEMORY_STATE_STORE)
+    if current == IN_MEMORY_STATE_STORE:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 def run_to_end(stream: DataFrame, output_mode: str, checkpoint: str, sink: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now, in as many micro-batches as the source
     options give, then stop."""
+    use_disk_backed_state(stream.sparkSession)
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
