@@ -31,10 +31,36 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.parquet(stream_path(spark, path))
 
 
+def day_partitioned_upsert_sink(
+    store: TableStore, key: str, transform: Callable[[DataFrame], DataFrame], day_of: str, day_col: str, writer
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` upsert into a day-partitioned table that rewrites only the day
+    partitions the micro-batch touches (see ``loads.rewrite_touched_days``)."""
+    from slipway.plans.loads import rewrite_touched_days
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        done = store.progress()
+        if done is not None and batch_id <= int(done):
+            return
+        rows = transform(batch)
+        data_dir = store.new_data_dir()
+        current = store.read()
+        if current is None:
+            writer(rows, data_dir)
+            store.commit(store.leaf_dirs(data_dir), progress=str(batch_id))
+            return
+        rewrite, touched = rewrite_touched_days(current, rows, key, day_col, day_of)
+        writer(rewrite, data_dir)
+        store.replace_partitions(data_dir, touched, progress=str(batch_id))
+
+    return upsert
+
+
 def keyed_upsert_sink(
     store: TableStore, keys: list[str], transform: Callable[[DataFrame], DataFrame] | None = None, sort_by: list[str] = ()
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing stored rows by key with the batch's rows.
+    """A ``foreachBatch`` function replacing stored rows by key with the batch's rows
+    (for small result tables, which are rewritten whole).
 
     Batches at or below the last committed batch id are skipped, so replays after a
     restart are harmless.
