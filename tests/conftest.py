@@ -1,4 +1,3 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -6,11 +5,9 @@ from pathlib import Path
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-
-def data_root() -> Path:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
-    return Path(os.environ["TEST_DATA_DIR"])
+from compare import data_root
 
 
 @pytest.fixture(scope="session")

@@ -3,8 +3,7 @@ carries NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from compare import diff, duck, duck_rows, spark_rows
-from conftest import data_root
+from compare import data_root, diff, duck, duck_rows, spark_rows
 from slipway import jobs
 from slipway.plans import oracles
 

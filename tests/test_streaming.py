@@ -4,8 +4,7 @@ restarted query neither skips nor repeats input."""
 import pytest
 from pyspark.sql import functions as F
 
-from compare import spark_rows
-from conftest import data_root
+from compare import data_root, spark_rows
 from slipway import jobs
 from slipway.plans import loads, revenue, staging
 from slipway.sources.raw import load_category_map, scan_raw
