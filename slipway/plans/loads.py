@@ -31,6 +31,8 @@ from slipway.sources.writers import write_day_partitioned
 
 DAY = dt.timedelta(days=1)
 LOOKBACK_DAYS = 3
+#: Folder value Spark's partitioned writer uses for a NULL partition column.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _day_str(d: dt.date) -> str:
@@ -218,8 +220,13 @@ def rewrite_touched_days(current: DataFrame, batch: DataFrame, key: str, day_col
     keys = broadcast_if_small(batch.select(key).distinct())
     batch_days = batch.select(F.to_date(day_of).alias(day_col))
     replaced_days = current.join(keys, key, "left_semi").select(day_col)
-    touched = {str(r[0]) for r in batch_days.union(replaced_days).distinct().collect()}
-    kept = current.where(F.col(day_col).cast("string").isin(sorted(touched))).join(keys, key, "left_anti")
+    days = [r[0] for r in batch_days.union(replaced_days).distinct().collect()]
+    # rows without a day live in the default partition folder
+    touched = {NULL_PARTITION if d is None else str(d) for d in days}
+    in_touched = F.col(day_col).cast("string").isin(sorted(touched - {NULL_PARTITION}))
+    if NULL_PARTITION in touched:
+        in_touched = in_touched | F.col(day_col).isNull()
+    kept = current.where(in_touched).join(keys, key, "left_anti")
     columns = [c for c in batch.columns]
     return kept.select(*columns).unionByName(batch), touched
 

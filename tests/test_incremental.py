@@ -157,3 +157,24 @@ def test_half_written_batch_is_invisible(spark, scratch_dir):
     while loads.load_bookings(spark, raw, store) is not None:
         pass
     assert loads.read_staged_bookings(store).count() == loads.final_bookings(raw).count()
+
+
+def test_touched_day_upsert_replaces_rows_without_a_day(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from slipway.sources.writers import write_day_partitioned
+
+    schema = "work_order_id string, status string, created_at_utc timestamp"
+    store = TableStore(spark, f"{scratch_dir}/t")
+    first = spark.createDataFrame([("a", "OPEN", None), ("b", "OPEN", dt.datetime(2025, 3, 1, 8)), ("c", "OPEN", dt.datetime(2025, 3, 2, 8))], schema)
+    data_dir = store.new_data_dir()
+    write_day_partitioned(first, data_dir, "created_at_utc", "created_date")
+    store.commit(store.leaf_dirs(data_dir))
+    batch = spark.createDataFrame([("a", "DONE", None), ("b", "DONE", dt.datetime(2025, 3, 3, 8))], schema)
+    rewrite, touched = loads.rewrite_touched_days(store.read(), batch, "work_order_id", "created_date", "created_at_utc")
+    data_dir = store.new_data_dir()
+    write_day_partitioned(rewrite, data_dir, "created_at_utc", "created_date")
+    store.replace_partitions(data_dir, touched)
+    got = sorted((r.work_order_id, r.status) for r in store.read().select("work_order_id", "status").collect())
+    assert got == [("a", "DONE"), ("b", "DONE"), ("c", "OPEN")]
+    assert store.read().where(F.col("created_date").isNull()).count() == 1
