@@ -56,6 +56,42 @@ def day_partitioned_upsert_sink(
     return upsert
 
 
+def insert_mostly_sink(
+    store: TableStore, key: str, transform: Callable[[DataFrame], DataFrame], sort_by: list[str] = ()
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for insert-mostly tables (first version wins).
+
+    Rows of new keys are appended as a new committed folder, after probing the stored
+    keys with the batch's keys (broadcast when small) instead of shuffling the table.
+    Only when a batch carries a different winner for a stored key (an earlier version
+    arriving late) is the table rewritten with the batch's rows replacing those keys.
+    """
+    from slipway.sources.raw import broadcast_if_small
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        done = store.progress()
+        if done is not None and batch_id <= int(done):
+            return
+        rows = transform(batch)
+        current = store.read()
+        data_dir = store.new_data_dir()
+        if current is None:
+            write_sorted(rows, data_dir, list(sort_by))
+            store.commit([data_dir], progress=str(batch_id))
+            return
+        current = current.select(*rows.columns)
+        stored = current.join(broadcast_if_small(rows.select(key).distinct()), key, "left_semi")
+        changed = rows.join(stored, rows.columns, "left_anti").join(stored.select(key), key, "left_semi")
+        if changed.limit(1).count() == 0:
+            write_sorted(rows.join(stored.select(key), key, "left_anti"), data_dir, list(sort_by))
+            store.append(data_dir, progress=str(batch_id))
+            return
+        write_sorted(upsert_by_key(current, rows, key), data_dir, list(sort_by))
+        store.replace(data_dir, progress=str(batch_id))
+
+    return sink
+
+
 def keyed_upsert_sink(
     store: TableStore, keys: list[str], transform: Callable[[DataFrame], DataFrame] | None = None, sort_by: list[str] = ()
 ) -> Callable[[DataFrame, int], None]:

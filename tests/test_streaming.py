@@ -106,3 +106,24 @@ def test_windowed_hours_stream_totals(spark, sf):
     # a single micro-batch discards nothing, so windows add up to every row
     assert got.agg(F.sum("rows_in")).first()[0] == raw.count()
     assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+
+
+def test_late_earlier_booking_version_replaces_the_stored_one(spark, scratch_dir):
+    import datetime as dt
+
+    from slipway.sources.schemas import RAW_BOOKINGS
+
+    # made-up bookings: the second file carries an earlier version of booking 1
+    later = [(1, "Pat Example", "pat@example.com", "Skiff", "hx-1", "$20", "abc", dt.datetime(2025, 5, 2))]
+    earlier = [
+        (1, "Pat Example", "pat@example.com", "Skiff", "hx-1", "$10", "abc", dt.datetime(2025, 5, 1)),
+        (2, "Sam Example", "sam@example.com", "Dory", "hx-2", "$5", "abc", dt.datetime(2025, 5, 3)),
+    ]
+    landing, cp, target = f"{scratch_dir}/landing", f"{scratch_dir}/cp", f"{scratch_dir}/table"
+    spark.createDataFrame(later, RAW_BOOKINGS).coalesce(1).write.parquet(f"{scratch_dir}/staging/0")
+    spark.createDataFrame(earlier, RAW_BOOKINGS).coalesce(1).write.parquet(f"{scratch_dir}/staging/1")
+    move_in(spark, [f"{scratch_dir}/staging/0"], landing)
+    streams.stream_booking_appends(spark, landing, cp, target)
+    move_in(spark, [f"{scratch_dir}/staging/1"], landing)
+    got = {r.booking_id: str(r.slip_fee) for r in streams.stream_booking_appends(spark, landing, cp, target).collect()}
+    assert got == {"1": "10.00", "2": "5.00"}
