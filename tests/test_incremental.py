@@ -1,6 +1,6 @@
 """The one-pass incremental loads must equal running every daily batch in order.
 
-The reference behaviour is written out below in plain Python over a small, randomly
+The expected behaviour is written out below in plain Python over a small, randomly
 generated history (ids, vendors and labels are made up for the test), including
 re-synced versions, exact repeats, late first arrivals and updates after the lookback.
 """
