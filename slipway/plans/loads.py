@@ -213,22 +213,29 @@ def rewrite_touched_days(current: DataFrame, batch: DataFrame, key: str, day_col
     """Rows to write for an upsert that rewrites only the day partitions it touches.
 
     Touched days are the days of the batch rows and the stored days of the ids the
-    batch replaces (an id's day moves when its creation time changes). The set of days
-    is bounded by the calendar, so it is collected; the stored rows are read with
-    partition pruning on those days.
+    batch replaces (an id's day moves when its creation time changes). The stored rows
+    are read with partition pruning on those days.
     """
+    dated = batch.withColumn(day_col, F.to_date(day_of))
+    rewrite, touched = rewrite_touched_partitions(current, dated, key, day_col)
+    return rewrite.drop(day_col), touched
+
+
+def rewrite_touched_partitions(current: DataFrame, batch: DataFrame, key: str, part_col: str) -> tuple[DataFrame, set[str]]:
+    """Rows (with ``part_col``) to write for an upsert that rewrites only the partitions
+    it touches: those of the batch rows and the stored partitions of the keys it
+    replaces. The set of touched values is collected (bounded by the partitioning:
+    days of a calendar or a fixed number of buckets)."""
     keys = broadcast_if_small(batch.select(key).distinct())
-    batch_days = batch.select(F.to_date(day_of).alias(day_col))
-    replaced_days = current.join(keys, key, "left_semi").select(day_col)
-    days = [r[0] for r in batch_days.union(replaced_days).distinct().collect()]
-    # rows without a day live in the default partition folder
-    touched = {NULL_PARTITION if d is None else str(d) for d in days}
-    in_touched = F.col(day_col).cast("string").isin(sorted(touched - {NULL_PARTITION}))
+    replaced = current.join(keys, key, "left_semi").select(part_col)
+    values = [r[0] for r in batch.select(part_col).union(replaced).distinct().collect()]
+    # rows without a partition value live in the default partition folder
+    touched = {NULL_PARTITION if v is None else str(v) for v in values}
+    in_touched = F.col(part_col).cast("string").isin(sorted(touched - {NULL_PARTITION}))
     if NULL_PARTITION in touched:
-        in_touched = in_touched | F.col(day_col).isNull()
+        in_touched = in_touched | F.col(part_col).isNull()
     kept = current.where(in_touched).join(keys, key, "left_anti")
-    columns = [c for c in batch.columns]
-    return kept.select(*columns).unionByName(batch), touched
+    return kept.select(*batch.columns).unionByName(batch), touched
 
 
 def write_staged_work_orders(staged: DataFrame, path: str) -> None:

@@ -36,21 +36,43 @@ def day_partitioned_upsert_sink(
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` upsert into a day-partitioned table that rewrites only the day
     partitions the micro-batch touches (see ``loads.rewrite_touched_days``)."""
-    from slipway.plans.loads import rewrite_touched_days
+    return _partition_upsert_sink(
+        store, lambda rows: rows.withColumn(day_col, F.to_date(day_of)), key, day_col, transform,
+        lambda df, path: writer(df.drop(day_col), path),
+    )
+
+
+def bucketed_upsert_sink(
+    store: TableStore, key: str, buckets: int = 64, transform: Callable[[DataFrame], DataFrame] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` upsert into a table split into ``buckets`` hash buckets of the
+    key; a micro-batch rewrites only the buckets holding its keys."""
+
+    def bucket(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+
+    def write(df: DataFrame, path: str) -> None:
+        df.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+
+    return _partition_upsert_sink(store, bucket, key, "bucket", transform, write)
+
+
+def _partition_upsert_sink(store, add_partition, key, part_col, transform, write):
+    from slipway.plans.loads import rewrite_touched_partitions
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         done = store.progress()
         if done is not None and batch_id <= int(done):
             return
-        rows = transform(batch)
+        rows = add_partition(transform(batch) if transform else batch)
         data_dir = store.new_data_dir()
         current = store.read()
         if current is None:
-            writer(rows, data_dir)
+            write(rows, data_dir)
             store.commit(store.leaf_dirs(data_dir), progress=str(batch_id))
             return
-        rewrite, touched = rewrite_touched_days(current, rows, key, day_col, day_of)
-        writer(rewrite, data_dir)
+        rewrite, touched = rewrite_touched_partitions(current, rows, key, part_col)
+        write(rewrite, data_dir)
         store.replace_partitions(data_dir, touched, progress=str(batch_id))
 
     return upsert
