@@ -143,9 +143,10 @@ def boat_ids_from_hulls(spark, source_dir):
 
 def work_order_lookback_window(spark, source_dir, as_of=DEFAULT_AS_OF, days=loads.LOOKBACK_DAYS):
     """Raw work orders created at or after ``as_of - days`` (the incremental input)."""
+    from slipway.operators.merge import lookback_window
+
     raw = raw_work_orders(spark, source_dir)
-    bound = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(days))
-    return raw.where(parse_instant_strict("created_at", "created_at") >= bound)
+    return lookback_window(raw, parse_instant_strict("created_at", "created_at"), as_of, days)
 
 
 def stage_subscription_events(spark, source_dir):
