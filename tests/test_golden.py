@@ -228,3 +228,26 @@ def test_failed_gate_keeps_the_published_table(spark, staged, scratch_dir):
     with pytest.raises(QualityGateFailed, match="unique_hull_id"):
         publish_if_valid(dirty, reports.boats_quality_report, store, write_sorted)
     assert sorted(tuple(r) for r in store.read().select(*boats.columns).collect()) == before
+
+
+def test_gated_refresh_publishes_clean_layers(spark, mapping, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from slipway.plans.refresh import refresh_warehouse
+    from slipway.sources.store import TableStore
+
+    raw = {
+        "marina_bookings": spark.createDataFrame(BOOKINGS, BOOKING_SCHEMA),
+        "vendor_work_orders": spark.createDataFrame(WORK_ORDERS, WORK_ORDER_SCHEMA),
+        "subscription_events": spark.createDataFrame(EVENTS, RAW_SUBSCRIPTION_EVENTS),
+    }
+    report = refresh_warehouse(spark, raw, mapping, f"{scratch_dir}/wh", AS_OF)
+    assert sorted(tuple(r) for r in report.collect()) == [("intermediate", "published", 0), ("marts", "published", 0), ("staging", "published", 0)]
+    assert TableStore(spark, f"{scratch_dir}/wh/executive_kpis").read().count() == 22
+    assert TableStore(spark, f"{scratch_dir}/wh/owners").read().count() == 6
+
+    # a second refresh with a repeated booking fails at staging and keeps every table
+    dirty = dict(raw, marina_bookings=raw["marina_bookings"].unionByName(raw["marina_bookings"].where(F.col("booking_id") == "B01")))
+    report = refresh_warehouse(spark, dirty, mapping, f"{scratch_dir}/wh", AS_OF)
+    assert sorted(tuple(r) for r in report.collect()) == [("intermediate", "skipped", None), ("marts", "skipped", None), ("staging", "failed", 1)]
+    assert TableStore(spark, f"{scratch_dir}/wh/stg_bookings").read().count() == 10
