@@ -195,6 +195,7 @@ def transitive_owners(staged: DataFrame, max_rounds: int = 1000) -> DataFrame:
     (hull, name key) pair with a non-empty hull: component id is the smallest booking id
     in text order, with the component's number of bookings."""
     from slipway.operators.graph import min_label_components, with_component_size
+    from slipway.session import ensure_checkpoint_dir
 
     rows = owner_inputs(staged)
     hull_name = F.when(
@@ -208,9 +209,12 @@ def transitive_owners(staged: DataFrame, max_rounds: int = 1000) -> DataFrame:
             hull_name,
         )
     )
-    edges = rows.select(F.col("booking_id").alias("node"), F.explode(keys).alias("key"))
-    nodes = rows.select(F.col("booking_id").alias("node"))
-    labels = with_component_size(min_label_components(nodes, edges, max_rounds))
+    # the keyed rows are cleaned once and kept in the checkpoint folder; nodes and edges
+    # both derive from them
+    ensure_checkpoint_dir(staged.sparkSession)
+    keyed = rows.select(F.col("booking_id").alias("node"), keys.alias("keys")).checkpoint()
+    edges = keyed.select("node", F.explode("keys").alias("key"))
+    labels = with_component_size(min_label_components(keyed.select("node"), edges, max_rounds))
     return labels.select(
         F.col("node").alias("booking_id"), F.col("label").alias("component_id"), F.col("size").alias("component_size")
     )
