@@ -6,10 +6,15 @@ runs one operator over a whole table and returns its result as a digest per row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipway.llm import quality, toxicity
+from slipway.llm.token_counts import token_counts
+from slipway.llm.token_files import read_token_files, write_token_files
+from slipway.session import fresh_dir
 
 
 def held_out() -> Column:
@@ -33,3 +38,21 @@ def quality_by_compression(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read(spark, source_dir, "documents")
     model = quality.fit_quality(docs, read(spark, source_dir, "labels"), ~held_out())
     return quality.quality_scores(docs, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def word_tokenizer() -> str:
+    """The word-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def token_id_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every document's token ids as Arrow stream files and return what the files hold per document."""
+    folder = fresh_dir(spark, "token-files")
+    write_token_files(read(spark, source_dir, "documents"), word_tokenizer(), folder, end_id=2)
+    return read_token_files(spark, folder)
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 2,048 tokens."""
+    counts = token_counts(read(spark, source_dir, "documents"), word_tokenizer())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
