@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipway.llm import quality, toxicity
+from slipway.llm.byte_bpe import encode_texts
 from slipway.llm.token_counts import token_counts
 from slipway.llm.token_files import read_token_files, write_token_files
 from slipway.session import fresh_dir
@@ -56,3 +57,19 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 2,048 tokens."""
     counts = token_counts(read(spark, source_dir, "documents"), word_tokenizer())
     return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def byte_ranks() -> str:
+    """The multilingual byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def byte_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode every document, decode the ids again, and return checksums of both."""
+    encoded = encode_texts(read(spark, source_dir, "documents"), byte_ranks())
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from slipway.llm.ragged import Ragged
+
 #: Texts with these are cut at white space alone: "<|" may open a special token, whose case
 #: matters, and a combining mark may join the letter before it.
 FRAGILE = "<\\||[̀-ͯ]"
@@ -23,11 +26,6 @@ FRAGILE = "<\\||[̀-ͯ]"
 BLOCK_BYTES = 8_000_000
 
 
-def lower_cases(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer's own normalizer ignores the case of ASCII letters."""
-    return tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
-
-
 def blocks(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of about :data:`BLOCK_BYTES`; a longer text has a slice of its own."""
     sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -39,84 +37,102 @@ def blocks(texts: pa.Array) -> Iterator[pa.Array]:
         start = stop
 
 
-class WordPieces:
-    """Token ids, or only token counts, of whole texts.
+class DistinctWords:
+    """Remembers a number for each distinct word; subclasses keep what they learn under it.
 
     ``most_words`` bounds the words remembered; past it the memory starts afresh, which
     costs time and changes no result.
     """
 
-    def __init__(self, tokenizer_path: str, keep_ids: bool, most_words: int = 1_000_000):
+    #: Words that are learned together.
+    GROUP = 10_000
+
+    def __init__(self, most_words: int = 1_000_000):
+        self.most_words = most_words
+        self.known: dict[str, int] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Start an empty memory."""
+        raise NotImplementedError
+
+    def learn(self, words: list[str]) -> None:
+        """Add what is to be kept of new words, in this order."""
+        raise NotImplementedError
+
+    def cut(self, texts: pa.Array) -> pa.ListArray:
+        """The words of each text."""
+        raise NotImplementedError
+
+    def entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words of all texts in order, and how many words each text has."""
+        split = self.cut(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        numbers = self._numbers(words.dictionary.to_numpy(zero_copy_only=False))
+        return numbers[words.indices.to_numpy()], pc.list_value_length(split).to_numpy()
+
+    def _numbers(self, words: np.ndarray) -> np.ndarray:
+        numbers = np.fromiter((self.known.get(w, -1) for w in words), np.int64, len(words))
+        new = words[numbers < 0]
+        if len(new) and len(self.known) and len(self.known) + len(new) > self.most_words:
+            self.known = {}
+            self.forget()
+            return self._numbers(words)
+        for at in range(0, len(new), self.GROUP):
+            group = new[at : at + self.GROUP].tolist()
+            self.learn(group)
+            self.known.update(zip(group, range(len(self.known), len(self.known) + len(group))))
+        if len(new):
+            numbers[numbers < 0] = np.arange(len(self.known) - len(new), len(self.known))
+        return numbers
+
+
+class WordPieces(DistinctWords):
+    """Token ids, or only token counts, of whole texts by a tokenizer of the tokenizers library."""
+
+    def __init__(self, tokenizer_path: str, keep_ids: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.lower = lower_cases(self.tokenizer)
-        self.keep_ids, self.most_words = keep_ids, most_words
-        self._forget()
+        normalizer = self.tokenizer.normalizer
+        self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self.keep_ids = keep_ids
+        super().__init__()
 
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.sizes = np.zeros(1024, np.int32)
-        self.starts = np.zeros(1024, np.int64)
-        self.ids = np.zeros(4096, np.uint32)
-        self.n_ids = 0
-
-    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The words of all texts, and how many each text has."""
-        texts = texts.fill_null("")
+    def forget(self) -> None:
+        self.pieces = Ragged(np.uint32)
+
+    def cut(self, texts: pa.Array) -> pa.ListArray:
         if self.lower:
             tidy = pc.replace_substring_regex(pc.ascii_lower(texts), "([a-z])([.,;:!?])", "\\1 \\2")
             texts = pc.if_else(pc.match_substring_regex(texts, FRAGILE), texts, tidy)
         for space in "\n\t\r":
             texts = pc.replace_substring(texts, space, " ")
-        split = pc.split_pattern(texts, " ")
-        return split.flatten().dictionary_encode(), pc.list_value_length(split).to_numpy()
-
-    def _entries(self, words: np.ndarray) -> np.ndarray:
-        """The place of each distinct word in memory; new words are tokenized."""
-        entries = np.fromiter((self.known.get(w, -1) for w in words), np.int64, len(words))
-        new = words[entries < 0]
-        if len(new) and len(self.known) and len(self.known) + len(new) > self.most_words:
-            self._forget()
-            return self._entries(words)
-        for at in range(0, len(new), 10_000):
-            self._learn(new[at : at + 10_000].tolist())
-        if len(new):
-            entries[entries < 0] = np.arange(len(self.known) - len(new), len(self.known))
-        return entries
+        return pc.split_pattern(texts, " ")
 
-    def _learn(self, words: list[str]) -> None:
+    def learn(self, words: list[str]) -> None:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        at, sizes = len(self.known), np.fromiter(map(len, found), np.int32, len(found))
-        while at + len(words) > len(self.sizes):
-            self.sizes, self.starts = np.resize(self.sizes, 2 * len(self.sizes)), np.resize(self.starts, 2 * len(self.starts))
-        self.sizes[at : at + len(words)] = sizes
-        if self.keep_ids:
-            ids = np.fromiter((i for e in found for i in e.ids), np.uint32, int(sizes.sum()))
-            while self.n_ids + len(ids) > len(self.ids):
-                self.ids = np.resize(self.ids, 2 * len(self.ids))
-            self.ids[self.n_ids : self.n_ids + len(ids)] = ids
-            self.starts[at : at + len(words)] = self.n_ids + np.cumsum(sizes) - sizes
-            self.n_ids += len(ids)
-        self.known.update(zip(words, range(at, at + len(words))))
+        sizes = np.fromiter(map(len, found), np.int32, len(found))
+        ids = np.fromiter((i for e in found for i in e.ids), np.uint32, int(sizes.sum())) if self.keep_ids else np.zeros(0, np.uint32)
+        self.pieces.append(ids, sizes)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text (null: none)."""
         parts = [np.zeros(0, np.int64)]
         for block in blocks(texts):
-            words, per_text = self._words(block)
-            entries = self._entries(words.dictionary.to_numpy(zero_copy_only=False))
-            sizes = self.sizes[entries]
+            words, per_text = self.entries(block)
             owner = np.repeat(np.arange(len(block)), per_text)
-            parts.append(np.bincount(owner, sizes[words.indices.to_numpy()], len(block)).astype(np.int64))
+            parts.append(np.bincount(owner, self.pieces.sizes[words], len(block)).astype(np.int64))
         return np.concatenate(parts)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of each text, in order (null: none)."""
         for block in blocks(texts):
-            words, per_text = self._words(block)
-            entries = self._entries(words.dictionary.to_numpy(zero_copy_only=False))[words.indices.to_numpy()]
-            sizes = self.sizes[entries].astype(np.int64)
-            ends = np.cumsum(sizes)
-            places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[entries] - ends + sizes, sizes)
-            ids, cuts = self.ids[places], np.concatenate([[0], ends])[np.cumsum(per_text)]
-            yield from np.split(ids, cuts[:-1])
+            words, per_text = self.entries(block)
+            ids, ends = self.pieces.take(words)
+            yield from np.split(ids, np.concatenate([[0], ends])[np.cumsum(per_text)][:-1])
+
+
+@lru_cache(maxsize=2)
+def word_pieces(tokenizer_path: str, keep_ids: bool) -> WordPieces:
+    """One memory of words per process, so that the tasks a worker runs in turn share it."""
+    return WordPieces(tokenizer_path, keep_ids)
