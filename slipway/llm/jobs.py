@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from slipway.llm import quality, toxicity
 from slipway.llm.byte_bpe import encode_texts
+from slipway.llm.hilbert import shard_rows
 from slipway.llm.token_counts import token_counts
 from slipway.llm.token_files import read_token_files, write_token_files
+from slipway.llm.vector_file import top_k
 from slipway.session import fresh_dir
 
 
@@ -73,3 +75,19 @@ def byte_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by integer inner product, of every twentieth vector."""
+    return top_k(read(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def curve_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in 40 shards along a Hilbert curve through size, language and source."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    docs = read(spark, source_dir, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return shard_rows(docs, ["size", "lang", "source"], 40, tie=["doc_id", "size", "text_crc32"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
