@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from slipway.llm import quality, toxicity
 from slipway.llm.byte_bpe import encode_texts
+from slipway.llm.decontaminate import contamination
 from slipway.llm.hilbert import shard_rows
 from slipway.llm.token_counts import token_counts
 from slipway.llm.token_files import read_token_files, write_token_files
@@ -91,3 +92,15 @@ def curve_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return shard_rows(docs, ["size", "lang", "source"], 40, tie=["doc_id", "size", "text_crc32"]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document lie in ten-word windows of benchmark items, and whose."""
+    found = contamination(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+    ids = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(ids.cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
