@@ -15,6 +15,7 @@ from slipway.llm import quality, toxicity
 from slipway.llm.byte_bpe import encode_texts
 from slipway.llm.decontaminate import contamination
 from slipway.llm.hilbert import shard_rows
+from slipway.llm.simhash import near_duplicate_groups
 from slipway.llm.token_counts import token_counts
 from slipway.llm.token_files import read_token_files, write_token_files
 from slipway.llm.vector_file import top_k
@@ -104,3 +105,9 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(ids.cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's SimHash over three-word shingles and its group of fingerprints within three bits."""
+    groups = near_duplicate_groups(read(spark, source_dir, "documents"), shingle=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
