@@ -1,11 +1,12 @@
-"""Connected components of a bipartite node-key graph by iterated minimum labels.
-
-Nodes that share a key are linked. Each round gives every key the smallest label of
-its nodes and every node the smallest label of its keys, until no label changes; the
-final label is the smallest node id in the component. Both steps are aggregations
-(combined map-side), so a key shared by a large share of the nodes is no hot spot, and
-each round's labels are checkpointed to the shared checkpoint folder, which keeps the
-lineage short and lets a lost executor be recovered from the last round.
+"""Connected components by minimum labels and pointer jumping.
+
+Every node starts with its own id as label. In each round it takes the smallest of its
+label, its neighbours' labels and its label's own label, so labels travel twice as far each
+time and long chains settle in few rounds. The labels of a round are checkpointed to the
+shared checkpoint folder: that keeps the lineage short, lets a lost executor be recovered
+from the last round, and gives both sides of the next joins their own shuffle, which
+adaptive execution can split where one node holds a large share of the links. With
+``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark deletes the files of old rounds.
 """
 
 from __future__ import annotations
@@ -16,30 +17,46 @@ from pyspark.sql import functions as F
 from slipway.session import ensure_checkpoint_dir
 
 
-def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``(node, label)`` for every node of ``nodes`` given ``edges`` of ``(node, key)``.
+def link_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``(node, label)`` for every node in ``links`` of ``(a, b)``; the label is the smallest node reachable.
 
-    Nodes without keys are their own component. Raises if ``max_rounds`` pass without
-    convergence (the number of rounds is bounded by the component diameter).
+    Raises if ``max_rounds`` pass without convergence; the rounds needed grow with the
+    logarithm of the longest chain.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    ensure_checkpoint_dir(links.sparkSession)
+    pairs = links.where("a <> b").select("a", "b")
+    both = pairs.union(pairs.select("b", "a")).distinct().checkpoint()
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("label")).checkpoint()
     for _ in range(max_rounds):
-        key_labels = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("offered"))
-        step = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.col("offered") < F.col("label")).alias("changed"),
-        ).checkpoint()
+        offered = both.join(labels, F.col("a") == F.col("node")).groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offered"))
+        own = labels.select(F.col("node").alias("label"), F.col("label").alias("jumped"))
+        step = (
+            labels.join(own, "label").join(offered, "node")
+            .select("node", F.least("jumped", "offered").alias("new"), "label")
+            .select("node", F.least("new", "label").alias("label"), (F.col("new") < F.col("label")).alias("changed"))
+            .checkpoint()
+        )
         labels = step.select("node", "label")
-        if step.where(F.col("changed")).limit(1).count() == 0:
+        if step.where("changed").isEmpty():
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
+def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``(node, label)`` for every node of ``nodes`` given ``edges`` of ``(node, key)``.
+
+    Nodes that share a key are linked; each is linked to the smallest node of the key, so a
+    key shared by many nodes gives as many links, not all their pairs. Nodes without keys
+    are their own component.
+    """
+    ensure_checkpoint_dir(nodes.sparkSession)
+    held = edges.select("node", "key").distinct().checkpoint()
+    first = held.groupBy("key").agg(F.min("node").alias("b")).checkpoint()
+    linked = link_components(held.join(first, "key").select(F.col("node").alias("a"), "b"), max_rounds)
+    alone = nodes.select("node").distinct().join(linked, "node", "left")
+    return alone.select("node", F.coalesce("label", "node").alias("label"))
+
+
 def with_component_size(labels: DataFrame) -> DataFrame:
     """Add ``size``: the number of nodes sharing the node's label."""
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
