@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipway.llm import quality, toxicity
+from slipway.llm import passages, quality, toxicity
 from slipway.llm.byte_bpe import encode_texts
 from slipway.llm.decontaminate import contamination
 from slipway.llm.hilbert import shard_rows
@@ -111,3 +111,8 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash over three-word shingles and its group of fingerprints within three bits."""
     groups = near_duplicate_groups(read(spark, source_dir, "documents"), shingle=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one, small edits allowed."""
+    return passages.repeated_passages(read(spark, source_dir, "documents"))

@@ -139,19 +139,19 @@ def near_links(marks: DataFrame, max_distance: int) -> DataFrame:
     return sliced.repartition(*keys).sortWithinPartitions(*keys, "fingerprint").mapInArrow(run, "a long, b long").distinct()
 
 
-def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
-    """Groups of two rows or more with equal keys, from batches sorted by them."""
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str], least: int = 2) -> Iterator[dict[str, np.ndarray]]:
+    """Groups of ``least`` rows or more with equal keys, from batches sorted by them."""
     rest: dict[str, np.ndarray] = {}
     for batch in batches:
-        now = {name: batch.column(name).to_numpy() for name in batch.schema.names}
+        now = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
         rows = {name: np.concatenate([rest[name], now[name]]) if rest else now[name] for name in now}
         n = len(batch) + len(next(iter(rest.values()), []))
         starts = group_starts(rows, keys, n)
         for start, stop in zip(starts, starts[1:]):
-            if stop - start > 1:
+            if stop - start >= least:
                 yield {name: values[start:stop] for name, values in rows.items()}
         rest = {name: values[starts[-1] if n else 0 :] for name, values in rows.items()}
-    if rest and len(next(iter(rest.values()))) > 1:
+    if rest and len(next(iter(rest.values()))) >= least:
         yield rest
 
 
