@@ -80,23 +80,22 @@ def shard_rows(df: DataFrame, columns: list[str], shards: int, tie: list[str], b
 
     Shards are runs along the curve and their row counts differ by one at most; with fewer
     rows than shards some stay empty. Rows of one cell are ordered by ``tie``, which should
-    tell different rows apart; equal rows are interchangeable. ``df`` must not have columns
-    named ``shard``, ``slot`` or starting with ``curve_``.
+    tell different rows apart; equal rows are interchangeable. Columns of ``df`` that are
+    named ``shard`` or ``slot`` are replaced.
     """
-    taken = [c for c in df.columns if c in ("shard", "slot") or c.startswith("curve_")]
-    if taken:
-        raise ValueError(f"rename the columns {taken} first")
-    placed = df.withColumn("curve_place", curve_order(df, columns, bits))
+    kept = [c for c in df.columns if c not in ("shard", "slot")]
+    ties = [f"tie{i}" for i in range(len(tie))]
+    placed = df.select(F.struct(*kept).alias("row"), curve_order(df, columns, bits).alias("curve_place"), *(F.col(c).alias(t) for c, t in zip(tie, ties)))
     cells = {row.curve_place: row["count"] for row in placed.groupBy("curve_place").count().collect()}
     n = sum(cells.values())
     # A crowded cell is split into hashed parts, so that no task sorts much over 1/1000 of the
     # rows. That makes 2000 parts more than there are cells at most.
     parts = lookup([max(1, -(-cells.get(place, 0) * 1000 // max(n, 1))) for place in range(1 << bits * len(columns))], F.col("curve_place"))
-    dealt = placed.withColumn("curve_part", F.pmod(F.xxhash64(*tie), parts).cast("int"))
+    dealt = placed.withColumn("curve_part", F.pmod(F.xxhash64(*ties), parts).cast("int"))
     counts = dealt.groupBy("curve_place", "curve_part").agg(F.count(F.lit(1)).alias("curve_rows"))
     before = F.sum("curve_rows").over(Window.orderBy("curve_place", "curve_part")) - F.col("curve_rows")
     starts = counts.select("curve_place", "curve_part", before.alias("curve_start"))
-    within = F.row_number().over(Window.partitionBy("curve_place", "curve_part").orderBy(*tie)) - 1
+    within = F.row_number().over(Window.partitionBy("curve_place", "curve_part").orderBy(*ties)) - 1
     shard = F.expr(f"(curve_at * {shards}) div {max(n, 1)}")
     first = F.expr(f"(shard * {n}L + {shards - 1}) div {shards}")
     return (
@@ -105,7 +104,7 @@ def shard_rows(df: DataFrame, columns: list[str], shards: int, tie: list[str], b
         .withColumn("curve_at", F.col("curve_start") + F.col("curve_within"))
         .withColumn("shard", shard.cast("int"))
         .withColumn("slot", F.col("curve_at") - first)
-        .select(*df.columns, "shard", "slot")
+        .select("row.*", "shard", "slot")
     )
 
 
