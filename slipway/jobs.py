@@ -16,7 +16,7 @@ from slipway import session
 from slipway.functions import normalize_identifier, parse_instant, parse_instant_strict, parse_money, strip
 from slipway.functions.parse import coerce_number
 from slipway.functions.text import contact_email, contact_phone, name_key
-from slipway.plans import entities, kpis, loads, reports, revenue, staging, vendors
+from slipway.plans import entities, kpis, loads, reports, revenue, slips, staging, vendors
 from slipway.plans.common import DEFAULT_AS_OF
 from slipway.sources.raw import load_category_map, scan_raw
 from slipway.sources.store import TableStore
@@ -366,6 +366,24 @@ def company_response_time(spark, source_dir):
     return vendors.company_response_time(final_work_orders(spark, source_dir), ids_unique=True)
 
 
+def vendor_sla_breaches(spark, source_dir):
+    """Completed jobs over their category's agreed hours, per vendor and month."""
+    return vendors.vendor_sla_breaches(final_work_orders(spark, source_dir), scan_raw(spark, source_dir, "service_targets"))
+
+
+def slip_occupancy_by_marina(spark, source_dir):
+    """Occupied slip-nights and fee per slip-night, per marina and night."""
+    from slipway.streaming.jobs import first_booking_versions
+
+    bookings = staging.clean_bookings(first_booking_versions(raw_bookings(spark, source_dir)))
+    return slips.slip_occupancy(scan_raw(spark, source_dir, "slip_stays"), bookings)
+
+
+def double_booked_slips(spark, source_dir):
+    """Pairs of bookings that hold the same slip on the same nights."""
+    return slips.double_booked(scan_raw(_ready(spark), source_dir, "slip_stays"))
+
+
 def vendor_turnaround_percentiles(spark, source_dir):
     return vendors.vendor_turnaround_percentiles(final_work_orders(spark, source_dir))
 

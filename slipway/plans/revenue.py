@@ -97,7 +97,8 @@ def top_owners_by_mrr(revenue: DataFrame, owners: DataFrame, limit: int = 100) -
         "rank_no", F.row_number().over(Window.orderBy(F.col("active_mrr").desc(), F.col("owner_key").asc()))
     )
     names = owners.select(F.col("owner_id").alias("owner_key"), "owner_name")
-    return F.broadcast(numbered).join(names, "owner_key", "left").select("rank_no", "owner_key", "owner_name", "active_mrr")
+    # Every ranked key comes from the owners, so the inner join loses none and can broadcast the few rows.
+    return names.join(F.broadcast(numbered), "owner_key").select("rank_no", "owner_key", "owner_name", "active_mrr")
 
 
 def unmatched_subscription_emails(active: DataFrame, owners: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ truncated toward zero, divided by 60 (negative when completion precedes creation
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slipway.functions import whole_minutes_between
@@ -36,16 +36,25 @@ def completed_turnaround(work_orders: DataFrame) -> DataFrame:
 
 
 def exact_hours(c: F.Column) -> F.Column:
-    """Hours as an exact decimal (the double's shortest decimal text); absurdly large
-    values that do not fit are left out of sums."""
-    return c.try_cast("decimal(28,6)")
+    """Hours as an exact decimal (the double's shortest decimal text); NULL if they do not fit."""
+    return c.try_cast("decimal(28,12)")
 
 
-def hours_measures(hours: str = "hours", jobs: str = "jobs") -> tuple[F.Column, F.Column]:
-    """Rounded total hours and rounded hours per job, both computed on exact decimals."""
-    total = F.col(hours).cast("decimal(28,6)")
-    per_job = total / F.col(jobs).cast("decimal(20,0)")
-    return round2(total).cast("double"), F.when(F.col(jobs) > 0, round2(per_job).cast("double"))
+def hours_sums(hours: F.Column) -> tuple[F.Column, F.Column]:
+    """Two sums that together hold every value: ``h``, exact, and ``large_h``, of values beyond the decimal's range."""
+    return F.sum(exact_hours(hours)).alias("h"), F.sum(F.when(exact_hours(hours).isNull(), hours)).alias("large_h")
+
+
+def hours_measures(jobs: str = "jobs") -> tuple[F.Column, F.Column]:
+    """Rounded total hours and rounded hours per job from ``h`` and ``large_h``.
+
+    Both are computed on exact decimals, save where a value was too large for them.
+    """
+    count = F.col(jobs)
+    large = F.coalesce(F.col("h").cast("double"), F.lit(0.0)) + F.col("large_h")
+    total = F.when(F.col("large_h").isNull(), round2(F.col("h")).cast("double")).otherwise(round2(large))
+    per_job = F.when(F.col("large_h").isNull(), round2(F.col("h") / count.cast("decimal(20,0)")).cast("double")).otherwise(round2(large / count))
+    return total, F.when(count > 0, per_job)
 
 
 def vendor_totals(work_orders: DataFrame, ids_unique: bool = False) -> DataFrame:
@@ -61,15 +70,17 @@ def vendor_totals(work_orders: DataFrame, ids_unique: bool = False) -> DataFrame
         "vendor_name",
         "work_order_id",
         exact_hours(F.col("hours_spent")).alias("h"),
+        F.when(exact_hours(F.col("hours_spent")).isNull(), F.col("hours_spent")).alias("large_h"),
         F.when(done, turnaround_minutes()).alias("m"),
         done.cast("int").alias("c"),
     )
     if not ids_unique:
         per_job = per_job.groupBy("vendor_name", "work_order_id").agg(
-            F.sum("h").alias("h"), F.sum("m").alias("m"), F.sum("c").alias("c")
+            F.sum("h").alias("h"), F.sum("large_h").alias("large_h"), F.sum("m").alias("m"), F.sum("c").alias("c")
         )
     return per_job.groupBy("vendor_name").agg(
-        F.sum("h").alias("hours"),
+        F.sum("h").alias("h"),
+        F.sum("large_h").alias("large_h"),
         F.count("work_order_id").alias("jobs"),
         F.sum("m").alias("_minutes"),
         F.sum("c").alias("_rows"),
@@ -118,6 +129,16 @@ def company_response_time(work_orders: DataFrame, ids_unique: bool = False) -> D
     return company_response_from_totals(vendor_totals(work_orders, ids_unique))
 
 
+def vendor_sla_breaches(work_orders: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per vendor and month of completion: completed jobs whose category has a target, and those that took longer."""
+    agreed = targets.where(F.col("target_hours").isNotNull()).select(F.col("standard_category").alias("service_category"), "target_hours")
+    late = turnaround_minutes() / F.lit(60.0) > F.col("target_hours").cast("double")
+    done = work_orders.where(completed_flag() & turnaround_minutes().isNotNull()).join(agreed, "service_category")
+    return done.groupBy("vendor_name", F.trunc(F.to_date("completed_at_utc"), "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("completed_jobs"), F.count_if(late).alias("breached_jobs")
+    )
+
+
 def vendor_turnaround_percentiles(work_orders: DataFrame) -> DataFrame:
     """Exact median and 90th percentile turnaround per vendor (linear interpolation).
 
@@ -151,9 +172,11 @@ def vendor_monthly_utilization(work_orders: DataFrame) -> DataFrame:
     """Per vendor and UTC creation month: distinct jobs, billable hours, hours per job."""
     month = F.trunc(F.to_date("created_at_utc"), "month")
     per_job = work_orders.groupBy("vendor_name", month.alias("month_start"), "work_order_id").agg(
-        F.sum(exact_hours(F.col("hours_spent"))).alias("h")
+        *hours_sums(F.col("hours_spent"))
+    )
+    per = per_job.groupBy("vendor_name", "month_start").agg(
+        F.sum("h").alias("h"), F.sum("large_h").alias("large_h"), F.count("work_order_id").alias("jobs")
     )
-    per = per_job.groupBy("vendor_name", "month_start").agg(F.sum("h").alias("hours"), F.count("work_order_id").alias("jobs"))
     total, per_job_hours = hours_measures()
     return per.select("vendor_name", "month_start", "jobs", total.alias("billable_hours"), per_job_hours.alias("hours_per_job"))
 
@@ -169,7 +192,7 @@ def open_work_order_backlog(work_orders: DataFrame, as_of: str) -> DataFrame:
         F.min("created_at_utc").alias("oldest_created_at"),
         F.sum(age_micros.cast("decimal(38,0)")).alias("_age"),
     )
-    mean_hours = (F.col("_age") / F.col("open_jobs").cast("decimal(20,0)") / F.lit(3_600_000_000)).cast("double")
+    mean_hours = F.col("_age").cast("double") / (F.col("open_jobs") * F.lit(3.6e9))
     return per.select("vendor_name", "service_category", "open_jobs", "oldest_created_at", mean_hours.alias("mean_age_hours"))
 
 
@@ -208,7 +231,6 @@ def service_category_mix_by_vendor(work_orders: DataFrame) -> DataFrame:
     """Distinct jobs per vendor and category and their share of the vendor's jobs."""
     per = work_orders.groupBy("vendor_name", "service_category", "work_order_id").agg(F.count(F.lit(1)).alias("_n"))
     mix = per.groupBy("vendor_name", "service_category").agg(F.count("work_order_id").alias("jobs"))
-    vendor_jobs = work_orders.groupBy("vendor_name").agg(F.count_distinct("work_order_id").alias("_all"))
-    return mix.join(vendor_jobs, mix["vendor_name"].eqNullSafe(vendor_jobs["vendor_name"])).select(
-        mix["vendor_name"], "service_category", "jobs", (F.col("jobs") / F.col("_all")).alias("share")
-    )
+    # One row per vendor and category is left, so the window is small; a work order has one category.
+    vendor_jobs = F.sum("jobs").over(Window.partitionBy("vendor_name"))
+    return mix.select("vendor_name", "service_category", "jobs", (F.col("jobs") / vendor_jobs).alias("share"))

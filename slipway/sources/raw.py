@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slipway.functions.text import strip
-from slipway.sources.schemas import RAW_TABLES
+from slipway.sources.schemas import PLANNING_TABLES, RAW_TABLES
 
 #: Lookups at most this many rows are broadcast to the tasks that use them.
 BROADCAST_ROW_LIMIT = 100_000
@@ -20,39 +20,16 @@ def scan_raw(spark: SparkSession, source_dir: str, table: str, columns: list[str
     """Read a raw table with its declared schema, keeping only ``columns`` if given.
 
     The schema is declared rather than inferred, so a source that changed type fails
-    at the scan, and the projection lets Parquet read only the needed columns.
+    at the scan, and the projection lets Parquet read only the needed columns. A source
+    that lost a declared column fails here, before anything is staged from NULLs.
     """
-    path = table_path(source_dir, table)
-    df = spark.read.schema(RAW_TABLES[table]).parquet(path)
-    df = df.select(*columns) if columns else df
-    return spread(df, path)
-
-
-#: Tables smaller than this are never spread: their work is too small to parallelize.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (a file or a folder)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(hpath).getLength()
-
-
-def spread(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Round-robin a scan that arrives in fewer splits than the session runs tasks.
-
-    A table stored as a few large row groups would otherwise run all its cleaning in
-    a few tasks. Tables that arrive in many splits are left as they are (the split
-    count reuses the scan's own file listing), and so are tiny ones.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    if path is not None and stored_bytes(df.sparkSession, path) < SPREAD_MIN_BYTES:
-        return df
-    return df.repartition(target)
+    declared = (RAW_TABLES | PLANNING_TABLES)[table]
+    found = {name.lower() for name in read_found(spark, source_dir, table).columns}
+    missing = [name for name in declared.names if name.lower() not in found]
+    if missing:
+        raise ValueError(f"{table} lacks the columns {missing}")
+    df = spark.read.schema(declared).parquet(table_path(source_dir, table))
+    return df.select(*columns) if columns else df
 
 
 def read_found(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DecimalType,
     DoubleType,
     LongType,
@@ -54,6 +55,13 @@ RAW_SUBSCRIPTION_EVENTS = _schema(
 
 SERVICE_CATEGORY_MAP = _schema(("raw_service_type", S), ("standard_category", S))
 
+SLIP_STAYS = _schema(("booking_id", LongType()), ("slip_code", S), ("arrival_date", DateType()), ("departure_date", DateType()), ("synced_at", TS))
+
+SERVICE_TARGETS = _schema(("standard_category", S), ("target_hours", DecimalType(8, 2)))
+
+#: Tables that only planning reports read.
+PLANNING_TABLES = {"slip_stays": SLIP_STAYS, "service_targets": SERVICE_TARGETS}
+
 #: Raw table name -> declared schema.
 RAW_TABLES = {
     "marina_bookings": RAW_BOOKINGS,

@@ -86,10 +86,15 @@ class TableStore:
         reader = self.spark.read.option("mergeSchema", str(merge_schema).lower()).option("basePath", self.data_root)
         return reader.parquet(*record["paths"]).drop("commit")
 
-    def commit(self, paths: list[str], progress=None, **extra) -> dict:
-        """Publish ``paths`` as the table's content in one atomic step."""
-        versions = self._versions()
-        version = versions[-1] + 1 if versions else 1
+    def commit(self, paths: list[str], progress=None, after: int | None = None, **extra) -> dict:
+        """Publish ``paths`` as the table's content in one atomic step.
+
+        ``after`` is the version that ``paths`` was built from (0: none). If another writer
+        committed since, the commit fails instead of hiding that writer's data.
+        """
+        if after is None:
+            after = max(self._versions(), default=0)
+        version = after + 1
         record = {"paths": list(paths), "progress": progress, **extra}
         self._fs.mkdirs(self._path(self.log_dir))
         tmp = self._path(f"{self.log_dir}/.{version:020d}.{uuid.uuid4().hex}.tmp")
@@ -98,7 +103,8 @@ class TableStore:
             out.write(bytearray(json.dumps(record).encode("utf-8")))
         finally:
             out.close()
-        if not self._fs.rename(tmp, self._path(f"{self.log_dir}/{version:020d}.json")):
+        name = self._path(f"{self.log_dir}/{version:020d}.json")
+        if self._fs.exists(name) or not self._fs.rename(tmp, name):
             raise RuntimeError(f"another writer committed version {version} of {self.root}")
         record["version"] = version
         return record
@@ -116,13 +122,13 @@ class TableStore:
         record = self.latest()
         old = [] if record is None else record["paths"]
         kept = [p for p in old if p.rsplit("=", 1)[-1] not in touched]
-        return self.commit(kept + self.leaf_dirs(data_dir), progress)
+        return self.commit(kept + self.leaf_dirs(data_dir), progress, after=0 if record is None else record["version"])
 
     def append(self, data_dir: str, progress=None) -> dict:
         """Commit the current paths plus ``data_dir``."""
         record = self.latest()
         paths = [] if record is None else record["paths"]
-        return self.commit(paths + [data_dir], progress)
+        return self.commit(paths + [data_dir], progress, after=0 if record is None else record["version"])
 
     def replace(self, data_dir: str, progress=None) -> dict:
         """Commit ``data_dir`` as the whole table."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +105,8 @@ def insert_mostly_sink(
             return
         current = current.select(*rows.columns)
         stored = current.join(broadcast_if_small(rows.select(key).distinct()), key, "left_semi")
-        changed = rows.join(stored, rows.columns, "left_anti").join(stored.select(key), key, "left_semi")
+        same = reduce(and_, (F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in rows.columns))
+        changed = rows.alias("new").join(stored.alias("old"), F.col(f"new.{key}") == F.col(f"old.{key}")).where(~same)
         if changed.limit(1).count() == 0:
             write_sorted(rows.join(stored.select(key), key, "left_anti"), data_dir, list(sort_by))
             store.append(data_dir, progress=str(batch_id))

@@ -16,7 +16,7 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-RAW_TABLES = ["marina_bookings", "vendor_work_orders", "subscription_events", "service_category_map"]
+RAW_TABLES = ["marina_bookings", "vendor_work_orders", "subscription_events", "service_category_map", "slip_stays", "service_targets"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
@@ -66,3 +66,25 @@ def diff(left: Counter, right: Counter, limit: int = 5) -> str:
     only_l = list((left - right).elements())[:limit]
     only_r = list((right - left).elements())[:limit]
     return f"only in spark ({sum((left - right).values())}): {only_l}\nonly in duckdb ({sum((right - left).values())}): {only_r}"
+
+
+def unmatched(left, right) -> tuple[list[tuple], list[tuple]]:
+    """Rows of either side without an equal on the other; doubles may differ by 1e-9 of their size."""
+    def exact(rows):
+        return Counter(tuple(float(f"{v:.15g}") if isinstance(v, float) and math.isfinite(v) else norm(v) for v in r) for r in rows)
+
+    def close(a, b):
+        return all(x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)) for x, y in zip(a, b))
+
+    left, right = exact(left), exact(right)
+    only_left, candidates = [], {}
+    for row in (right - left).elements():
+        candidates.setdefault(tuple(v for v in row if not isinstance(v, float)), []).append(row)
+    for row in (left - right).elements():
+        near = candidates.get(tuple(v for v in row if not isinstance(v, float)), [])
+        match = next((r for r in near if close(row, r)), None)
+        if match is None:
+            only_left.append(row)
+        else:
+            near.remove(match)
+    return only_left, [r for rows in candidates.values() for r in rows]

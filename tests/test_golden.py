@@ -7,6 +7,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from slipway.plans import entities, kpis, loads, revenue, staging
 from slipway.sources.raw import validated_category_map
@@ -32,19 +33,19 @@ BOOKING_SCHEMA = (
 )
 
 MAPPING = [
-    ("Engine_Overhaul_Emergency", "Engine Maintenance"),
-    ("Hull Cleaning & Paint", "Hull Service"),
-    ("mech_maint_101", "Engine Maintenance"),
-    ("dock_repair_01", "Dockage"),
-    ("elec_service_202", "Electrical"),
+    ("Outboard Tuning", "Engine Maintenance"),
+    ("barnacle scrape", "Hull Service"),
+    ("Impeller swap", "Engine Maintenance"),
+    ("pontoon fixing", "Dockage"),
+    ("Winch rewiring", "Electrical"),
 ]
 
 WORK_ORDERS = [
-    ("WO1", "Acme", " ENGINE_OVERHAUL_EMERGENCY ", "4.5", "completed", "2024-03-01 08:00:00", "2024-03-01 14:30:00"),
-    ("WO2", "Acme", "Hull Cleaning & Paint", " 2 ", "COMPLETED", "2024-03-02 09:00:50", "2024-03-02T06:00:10-05:00"),
+    ("WO1", "Acme", " OUTBOARD TUNING ", "4.5", "completed", "2024-03-01 08:00:00", "2024-03-01 14:30:00"),
+    ("WO2", "Acme", "barnacle scrape", " 2 ", "COMPLETED", "2024-03-02 09:00:50", "2024-03-02T06:00:10-05:00"),
     ("WO3", "Acme", "mystery", "1.5", "In Progress", "2024-03-09 10:00:00", ""),
-    ("WO4", "Bolt", "dock_repair_01", "3", "Completed", "2024-03-03 00:00:00", "2024-03-04 00:00:00"),
-    ("WO5", "Cove", "elec_service_202", "0.25", "in progress", "2024-03-04 12:00:00", None),
+    ("WO4", "Bolt", "pontoon fixing", "3", "Completed", "2024-03-03 00:00:00", "2024-03-04 00:00:00"),
+    ("WO5", "Cove", "Winch rewiring", "0.25", "in progress", "2024-03-04 12:00:00", None),
 ]
 WORK_ORDER_SCHEMA = (
     "work_order_id string, vendor_name string, raw_service_type string, hours_spent string, status string, "
@@ -251,3 +252,67 @@ def test_gated_refresh_publishes_clean_layers(spark, mapping, scratch_dir):
     report = refresh_warehouse(spark, dirty, mapping, f"{scratch_dir}/wh", AS_OF)
     assert sorted(tuple(r) for r in report.collect()) == [("intermediate", "skipped", None), ("marts", "skipped", None), ("staging", "failed", 1)]
     assert TableStore(spark, f"{scratch_dir}/wh/stg_bookings").read().count() == 10
+
+
+def test_every_hour_counts(spark):
+    from slipway.plans.vendors import vendor_utilization
+
+    rows = [("a", "V", 5.0), ("b", "V", 1e23), ("c", "W", 0.0000004), ("d", "W", 1.0), ("e", "W", None)]
+    orders = spark.createDataFrame(rows, "work_order_id string, vendor_name string, hours_spent double").selectExpr(
+        "*", "'IN PROGRESS' AS status", "timestamp '2026-01-01' AS created_at_utc", "cast(null AS timestamp) AS completed_at_utc"
+    )
+    found = {r.vendor_name: (r.total_billable_hours, r.total_jobs, r.utilization_hours_per_job) for r in vendor_utilization(orders).collect()}
+    assert found == {"V": (1e23, 2, 5e22), "W": (1.0, 3, 0.33)}
+
+
+def test_hours_model_learns_many_vendors(spark):
+    from slipway.plans import learning
+
+    # Made up for the test: each vendor has its own usual hours.
+    orders = spark.range(60_000).selectExpr(
+        "cast(id AS string) AS work_order_id", "concat('vendor ', id % 1500) AS vendor_name", "'Hull Service' AS service_category",
+        "2.0 + (id % 1500) % 7 + 0.1 * (id % 11) AS hours_spent", "timestampadd(HOUR, cast(id % 999 AS int), timestamp '2026-01-01') AS created_at_utc",
+    ).withColumn("hours_spent", F.col("hours_spent").cast("double"))
+    model, medians = learning.hours_holdout_errors(orders)
+    assert model < 0.8 * medians
+
+
+def test_interleaved_writers_lose_nothing(spark, scratch_dir):
+    import pytest
+
+    from slipway.sources.store import TableStore
+
+    store = TableStore(spark, f"{scratch_dir}/t")
+    store.commit(["a"])
+    seen = store.latest()
+    store.append("b")
+    with pytest.raises(RuntimeError):
+        store.commit([*seen["paths"], "c"], after=seen["version"])
+    assert store.latest()["paths"] == ["a", "b"]
+
+
+def test_scan_fails_when_a_column_is_gone(spark, scratch_dir):
+    import pytest
+
+    from slipway.sources.raw import scan_raw
+
+    spark.range(1).selectExpr("id AS booking_id").write.parquet(f"{scratch_dir}/marina_bookings.parquet")
+    with pytest.raises(ValueError, match="slip_fee"):
+        scan_raw(spark, scratch_dir, "marina_bookings")
+
+
+def test_berths(spark):
+    from slipway.plans import slips
+
+    rows = [
+        (1, "A-1", "2026-01-30", "2026-02-03", 1), (1, "A-1", "2026-01-30", "2026-02-04", 2), (2, "A-1", "2026-02-01", "2026-02-10", 1),
+        (3, "A-1", "2026-02-10", "2026-02-12", 1), (4, None, "2026-02-01", "2026-02-02", 1), (5, "A-1", None, "2026-02-02", 1), (6, "A-1", "2026-02-02", "2026-02-02", 1),
+    ]
+    stays = spark.createDataFrame(rows, "booking_id long, slip_code string, a string, d string, synced_at long").selectExpr(
+        "booking_id", "slip_code", "cast(a AS date) AS arrival_date", "cast(d AS date) AS departure_date", "synced_at"
+    )
+    assert [(r.booking_id, r.other_booking_id, str(r.first_night), r.nights) for r in slips.double_booked(stays).collect()] == [(1, 2, "2026-02-01", 3)]
+    bookings = spark.createDataFrame([("1", "KEY", 50.0), ("2", "KEY", None)], "booking_id string, marina_code string, slip_fee double")
+    found = {(r.marina_code, str(r.night)): (r.slip_nights, r.fee_per_slip_night) for r in slips.slip_occupancy(stays, bookings).collect()}
+    assert found["KEY", "2026-02-01"] == (2, 10.0) and found["KEY", "2026-02-09"] == (1, None) and found[None, "2026-02-01"] == (1, None)
+    assert sum(n for n, _ in found.values()) == 5 + 9 + 2 + 1

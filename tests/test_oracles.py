@@ -2,7 +2,7 @@
 
 import pytest
 
-from compare import diff, duck, duck_rows, spark_rows
+from compare import duck, unmatched
 from slipway import jobs
 from slipway.plans import oracles
 
@@ -12,7 +12,7 @@ JOBS = sorted(oracles.by_job())
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_oracle(spark, sf001, job):
     df = getattr(jobs, job)(spark, sf001)
-    cols, expected = duck_rows(duck(sf001), oracles.statement(job))
-    assert df.columns == cols
-    got = spark_rows(df)
-    assert got == expected, diff(got, expected)
+    expected = duck(sf001).sql(oracles.statement(job))
+    assert df.columns == expected.columns
+    only_spark, only_duck = unmatched([tuple(r) for r in df.collect()], expected.fetchall())
+    assert not only_spark and not only_duck, (only_spark[:5], only_duck[:5])
