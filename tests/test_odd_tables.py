@@ -3,7 +3,7 @@ carries NULLs, repeated rows and repeated keys."""
 
 import pytest
 
-from compare import data_root, diff, duck, duck_rows, spark_rows
+from compare import data_root, duck, unmatched
 from slipway import jobs
 from slipway.plans import oracles
 
@@ -15,7 +15,7 @@ JOBS = sorted(oracles.by_job())
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_oracle_on_odd_tables(spark, job):
     df = getattr(jobs, job)(spark, str(ODD))
-    cols, expected = duck_rows(duck(str(ODD)), oracles.statement(job))
-    assert df.columns == cols
-    got = spark_rows(df)
-    assert got == expected, diff(got, expected)
+    expected = duck(str(ODD)).sql(oracles.statement(job))
+    assert df.columns == expected.columns
+    only_spark, only_duck = unmatched([tuple(r) for r in df.collect()], expected.fetchall())
+    assert not only_spark and not only_duck, (only_spark[:5], only_duck[:5])
