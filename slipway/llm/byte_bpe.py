@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -21,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from slipway.llm.ragged import Ragged
-from slipway.llm.word_pieces import DistinctWords, blocks
+from slipway.llm.word_pieces import DistinctWords, blocks, shared
 
 #: How the texts were split when the vocabularies of this family were made.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -95,7 +94,7 @@ class BytePairs(DistinctWords):
         self.con = duckdb.connect(config={"threads": 1})
         self._table("merges", first=first, second=second, merged=merged)
         self._table("vocabulary", id=np.fromiter(self.ranks.values(), np.int32), token=pa.array(self.ranks, pa.binary()))
-        super().__init__()
+        super().__init__(most_words=600_000)
 
     def _table(self, table: str, **columns) -> None:
         self.con.register("given", pa.table(columns))
@@ -162,12 +161,6 @@ class BytePairs(DistinctWords):
             )
 
 
-@lru_cache(maxsize=1)
-def byte_pairs(ranks_path: str, split: str) -> BytePairs:
-    """One memory of words per process, so that the tasks a worker runs in turn share it."""
-    return BytePairs(ranks_path, split)
-
-
 def encode_texts(docs: DataFrame, ranks_path: str, split: str = SPLIT) -> DataFrame:
     """``doc_id``, ``ids`` (the byte-level BPE ids of the whole text) and ``decoded`` (the text that those ids give).
 
@@ -177,7 +170,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, split: str = SPLIT) -> DataFr
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = byte_pairs(ranks_path, split)
+        pairs = shared(BytePairs, ranks_path, split)
         for batch in batches:
             start = 0
             for ids, decoded in pairs.encode(batch.column("text")):

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from slipway.llm.word_pieces import word_pieces
+from slipway.llm.word_pieces import WordPieces, shared
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -24,7 +24,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = word_pieces(tokenizer_path, keep_ids=False)
+        pieces = shared(WordPieces, tokenizer_path, False)
         for batch in batches:
             texts = batch.column("text")
             size = pc.binary_length(texts).fill_null(0).cast(pa.int64())

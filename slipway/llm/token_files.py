@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slipway.llm.word_pieces import word_pieces
+from slipway.llm.word_pieces import WordPieces, shared
 
 #: Sequences per Arrow batch.
 BATCH_ROWS = 256
@@ -110,7 +110,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     bounds = sorted(set(bounds))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = word_pieces(tokenizer_path, keep_ids=True)
+        pieces = shared(WordPieces, tokenizer_path, True)
         narrow = np.uint16 if pieces.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         for batch in batches:
             ids = [np.append(x, end_id).astype(narrow).tobytes() for x in pieces.encode(batch.column("text"))]

@@ -132,7 +132,10 @@ class WordPieces(DistinctWords):
             yield from np.split(ids, np.concatenate([[0], ends])[np.cumsum(per_text)][:-1])
 
 
-@lru_cache(maxsize=2)
-def word_pieces(tokenizer_path: str, keep_ids: bool) -> WordPieces:
-    """One memory of words per process, so that the tasks a worker runs in turn share it."""
-    return WordPieces(tokenizer_path, keep_ids)
+@lru_cache(maxsize=1)
+def shared(kind: type[DistinctWords], *settings) -> DistinctWords:
+    """The one memory of words of this process, shared by the tasks that a worker runs in turn.
+
+    Another kind takes its place, so a worker that serves several jobs holds one at a time.
+    """
+    return kind(*settings)
