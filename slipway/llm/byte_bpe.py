@@ -28,31 +28,34 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Pieces of more bytes use the query that contracts all equal pairs in one step.
 LONG_PIECE = 64
 
-DECODED = """
-    SELECT piece, list(tok ORDER BY pos) AS ids, unhex(string_agg(hex(token), '' ORDER BY pos)) AS decoded
-    FROM merging JOIN vocabulary ON id = tok
-    WHERE done GROUP BY piece ORDER BY piece
-"""
-
-#: One pair of each piece per step: the leftmost of the lowest rank.
-LEFTMOST = f"""
-WITH RECURSIVE merging(done, piece, pos, tok) AS (
-    SELECT false, piece, pos, tok FROM bytes
+#: One pair of each piece per step: the leftmost of the lowest rank. A token's place is its
+#: piece and its position in one number, so that one sort brings the neighbours together.
+LEFTMOST = """
+WITH RECURSIVE merging(done, place, tok) AS (
+    SELECT false, piece::BIGINT << 32 | pos, tok FROM bytes
     UNION ALL (
-    WITH pairs AS (
-        SELECT piece, pos, tok, lead(tok) OVER along AS next_tok, lag(pos) OVER along AS pos_before
-        FROM merging WHERE NOT done WINDOW along AS (PARTITION BY piece ORDER BY pos)),
-    ranked AS (SELECT pairs.*, merged FROM pairs LEFT JOIN merges ON first = tok AND second = next_tok),
-    chosen AS (SELECT piece, min(merged::BIGINT << 32 | pos) AS pick FROM ranked GROUP BY piece)
-    SELECT pick IS NULL, piece, pos, CASE WHEN pick & 4294967295 = pos THEN merged ELSE tok END
-    FROM ranked JOIN chosen USING (piece)
-    WHERE pick IS NULL OR pos_before IS NULL OR pos_before <> pick & 4294967295)
+    WITH neighbours AS (
+        SELECT place, tok, lead(tok) OVER along AS next_tok, lead(place) OVER along AS next_place, lag(place) OVER along AS place_before
+        FROM merging WHERE NOT done WINDOW along AS (ORDER BY place)),
+    ranked AS (
+        SELECT place, tok, place_before, merged FROM neighbours LEFT JOIN merges
+        ON first = tok AND second = CASE WHEN next_place >> 32 = place >> 32 THEN next_tok END),
+    chosen AS (
+        SELECT place >> 32 AS piece, min(merged::BIGINT << 32 | (place & 4294967295)) AS lowest,
+            piece << 32 | (lowest & 4294967295) AS pick
+        FROM ranked GROUP BY place >> 32)
+    SELECT pick IS NULL, place, CASE WHEN pick = place THEN merged ELSE tok END
+    FROM ranked JOIN chosen ON piece = place >> 32
+    WHERE pick IS NULL OR place_before IS DISTINCT FROM pick)
 )
-{DECODED}"""
+SELECT place >> 32 AS piece, list(tok ORDER BY place) AS ids, unhex(string_agg(hex(token), '' ORDER BY place)) AS decoded
+FROM merging JOIN vocabulary ON id = tok
+WHERE done GROUP BY place >> 32 ORDER BY piece
+"""
 
 #: The same result in fewer steps for long pieces: every pair of the lowest rank at once, and
 #: in a run of overlapping ones every other, from the left.
-ALL_LOWEST = f"""
+ALL_LOWEST = """
 WITH RECURSIVE merging(done, piece, pos, tok) AS (
     SELECT false, piece, pos, tok FROM bytes
     UNION ALL (
@@ -69,7 +72,10 @@ WITH RECURSIVE merging(done, piece, pos, tok) AS (
     kept AS (SELECT *, coalesce(lag(pick) OVER (PARTITION BY piece ORDER BY n), false) AS taken FROM picked)
     SELECT lowest IS NULL, piece, pos, CASE WHEN pick THEN merged ELSE tok END FROM kept WHERE NOT taken)
 )
-{DECODED}"""
+SELECT piece, list(tok ORDER BY pos) AS ids, unhex(string_agg(hex(token), '' ORDER BY pos)) AS decoded
+FROM merging JOIN vocabulary ON id = tok
+WHERE done GROUP BY piece ORDER BY piece
+"""
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -81,6 +87,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class BytePairs(DistinctWords):
     """Ids and decoded bytes of whole texts."""
 
+    #: Each step of the recursion reads the merge table once for all words of a group.
+    GROUP = 40_000
+
     def __init__(self, ranks_path: str, split: str = SPLIT):
         self.ranks, self.split = read_ranks(ranks_path), regex.compile(split)
         self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
