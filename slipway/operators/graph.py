@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slipway.operators.spread import with_key_aggregate
 from slipway.session import ensure_checkpoint_dir
 
 
@@ -59,5 +60,4 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 def with_component_size(labels: DataFrame) -> DataFrame:
     """Add ``size``: the number of nodes sharing the node's label."""
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label")
+    return with_key_aggregate(labels, ["label"], F.sum, F.lit(1), "size", spread_by="node")

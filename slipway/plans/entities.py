@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from slipway.functions import name_key, normalize_email, normalize_phone, surrogate_key, text_key
 from slipway.functions.text import squash
 from slipway.operators.ranking import first_by, longest_text_order
+from slipway.operators.spread import with_key_aggregate
 
 
 def owner_inputs(staged: DataFrame) -> DataFrame:
@@ -123,9 +124,8 @@ def contact_match_edges(staged: DataFrame) -> DataFrame:
     inputs = owner_inputs(staged)
     phones = inputs.where(F.col("phone").isNotNull()).select("booking_id", F.lit("phone").alias("match_type"), F.col("phone").alias("value"))
     emails = inputs.where(F.col("email").isNotNull()).select("booking_id", F.lit("email").alias("match_type"), F.col("email").alias("value"))
-    edges = phones.unionByName(emails)
-    groups = edges.groupBy("match_type", "value").agg(F.min("booking_id").alias("group_key"))
-    return edges.join(groups, ["match_type", "value"]).select("booking_id", "match_type", "group_key")
+    edges = with_key_aggregate(phones.unionByName(emails), ["match_type", "value"], F.min, "booking_id", "group_key", spread_by="booking_id")
+    return edges.select("booking_id", "match_type", "group_key")
 
 
 def merged_name_conflicts(staged: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, duck_rows, spark_rows
 from slipway import jobs
+from slipway.operators.graph import with_component_size
 from slipway.plans import oracles
 from slipway.sources.schemas import RAW_BOOKINGS
 
@@ -56,3 +58,19 @@ def test_skewed_contacts_match_oracle(spark, source, job):
     assert df.columns == cols
     got = spark_rows(df)
     assert got == expected, diff(got, expected)
+
+
+def test_rows_of_one_key_are_dealt_to_many_tasks(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(10_000).selectExpr("id AS node", "IF(id % 3 = 0, -1, id) AS label")
+        sized = with_component_size(rows)
+        assert sized.where("label = -1").select("size").distinct().collect() == [(3334,)]
+        assert sized.where("label >= 0 AND size <> 1").isEmpty()
+        assert sized.where("label = -1").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
