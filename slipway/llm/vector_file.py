@@ -71,7 +71,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: float = 64.0, blo
     Components count as ``floor(scale * x)``. A vector is no result of its own id. Vectors
     without an id, null, empty or with a null or non-finite component take no part, and
     vectors of different lengths do not meet. Equal rows are all results, ties going to the
-    smaller id. With fewer than ``k`` vectors all are returned. Other columns are not read.
+    smaller id. A query that is repeated asks once; the different vectors of one id all ask,
+    and their results share one ranking. With fewer than ``k`` vectors all are returned. Other columns are not read.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite).select("vec_id", "embedding", F.size("embedding").alias("dims"))
@@ -92,7 +93,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: float = 64.0, blo
         found = []
         if len(queries) and len(rows):
             file = VectorFile(rows["vec_id"].to_numpy(), matrix(rows["embedding"], scale))
-            found = file.search(queries["vec_id"].to_numpy(), matrix(queries["embedding"], scale), k)
+            ids, vectors = queries["vec_id"].to_numpy(), matrix(queries["embedding"], scale) + 0.0
+            # Equal queries ask once; adding zero made equal numbers equal bytes.
+            once = list({(i, v.tobytes()): n for n, (i, v) in enumerate(zip(ids.tolist(), vectors))}.values())
+            found = file.search(ids[once], vectors[once], k)
         parts = [np.concatenate(x) for x in zip(*found)] or [np.zeros(0)] * 3
         return pa.table({name: pa.array(part.astype(np.int64)) for name, part in zip(("query_id", "vec_id", "score"), parts)})
 

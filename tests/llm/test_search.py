@@ -30,3 +30,9 @@ def test_fewer_vectors_than_k_and_none(spark):
     few = spark.createDataFrame([(0, [1.0], ""), (1, [2.0], ""), (2, [1.0, 1.0], "")], SCHEMA)
     assert [tuple(r) for r in top_k(few, F.col("vec_id") == 0, 5).collect()] == [(0, 1, 1, 8192)]
     assert top_k(few.limit(0), F.col("vec_id") == 0, 5).count() == 0
+
+
+def test_a_repeated_query_finds_k_different_neighbours(spark):
+    rows = [(0, [1.0, 0.0], "")] * 2 + [(i, [float(i), 1.0], "") for i in range(1, 9)]
+    found = top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0, 4).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(1, 8), (2, 7), (3, 6), (4, 5)]
