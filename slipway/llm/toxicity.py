@@ -1,8 +1,9 @@
 """Toxicity by compression distance.
 
-One dictionary is trained on ordinary text, the other on the same text followed by the
-toxic passages of documents labelled toxic. A window that holds toxic wording compresses
-shorter with the second; ordinary windows come out alike. The largest savings of a text,
+One dictionary is trained on ordinary text, the other is the same followed by the words that
+tell texts labelled toxic from ordinary ones. A window that holds such words compresses
+shorter with the second; ordinary windows come out alike. Most of a toxic text is ordinary
+wording, which a dictionary trained on whole toxic texts would mostly hold. The largest savings of a text,
 weighed by a calibrated logistic model, give its score.
 """
 
@@ -19,6 +20,9 @@ from pyspark.sql import Column, DataFrame
 
 from slipway.llm.compression import Calibration, DictionaryPair, in_blocks, labelled_sample, score_batches, train_dictionary, windows
 
+#: Chance that any word at all is taken for telling when none is.
+CHANCE = 0.01
+
 WORD = re.compile(r"[^\W_]{3,}")
 
 
@@ -48,19 +52,20 @@ class ToxicityModel:
 def toxic_wording(toxic: list[str], ordinary: list[str]) -> list[str]:
     """Words that far more toxic than ordinary texts hold, most telling first.
 
-    Repeated texts count once. The rest of a toxic text is ordinary wording and would
-    only blur its dictionary, so words with under half the strongest word's standard score
-    are left out.
+    Repeated texts count once. Each word is judged by itself, so the wording of a rare source
+    or language counts beside that of a common one: it is telling if chance would hardly put
+    so many of its texts among the toxic ones (Chernoff's bound, over all words tried).
     """
     holds = [Counter(w for t in set(texts) for w in set(WORD.findall(t.lower()))) for texts in (toxic, ordinary)]
     n, m = len(set(toxic)), len(set(ordinary))
     score = {}
     for word, count in holds[0].items():
-        if count >= 3:
-            share = (count + holds[1][word]) / (n + m)
-            score[word] = (count / n - holds[1][word] / m) / np.sqrt(share * (1 - share) * (1 / n + 1 / m) + 1e-12)
-    least = max(score.values(), default=0) / 2
-    return sorted((w for w in score if score[w] >= max(least, 3)), key=lambda w: (-score[w], w))
+        other = holds[1][word]
+        if count * m > other * n:
+            held = count + other
+            score[word] = count * np.log(count / held * (n + m) / n) + (other * np.log(other / held * (n + m) / m) if other else 0)
+    least = np.log(max(len(score), 1) / CHANCE)
+    return sorted((w for w in score if score[w] >= least), key=lambda w: (-score[w], w))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, max_docs: int = 8_000, max_chars: int = 20_000, window: int = 48, dictionary_bytes: int = 65_536) -> ToxicityModel:

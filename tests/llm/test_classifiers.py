@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slipway.llm.quality import fit_quality, quality_scores
-from slipway.llm.toxicity import drop_toxic, fit_toxicity, toxicity_scores
+from slipway.llm.toxicity import drop_toxic, fit_toxicity, toxic_wording, toxicity_scores
 
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va we xi yo zu".split()
 MARKERS = ["grumblesnout", "vilewretch", "mudbrained", "slimeborn"]
@@ -42,6 +42,14 @@ def test_held_out_accuracy(tables, fit, scored, label):
     assert sum((r.score >= 0.5) == bool(r[label]) for r in rows) / len(rows) > 0.95
 
 
+def test_wording_of_a_rare_source_is_learned():
+    rng = random.Random(4)
+    common = [" ".join([*prose(rng, 30), "vilewretch"]) for _ in range(300)]
+    rare = [" ".join([*prose(rng, 30), "slimeborn"]) for _ in range(12)]
+    ordinary = [" ".join(prose(rng, 30)) for _ in range(1500)]
+    assert toxic_wording(common + rare, ordinary) == ["vilewretch", "slimeborn"]
+
+
 def test_drop_toxic_keeps_columns_and_clean_rows(tables):
     docs, labels = tables
     kept = drop_toxic(docs, fit_toxicity(docs, labels, F.lit(True)))
