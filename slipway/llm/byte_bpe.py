@@ -15,12 +15,11 @@ from collections.abc import Iterator
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 from slipway.llm.ragged import Ragged
-from slipway.llm.word_pieces import DistinctWords, blocks, shared
+from slipway.llm.word_pieces import DistinctWords, blocks, cut_before_spaces, shared
 
 #: How the texts were split when the vocabularies of this family were made.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -114,15 +113,7 @@ class BytePairs(DistinctWords):
         self.ids, self.decoded = Ragged(np.int32), Ragged(np.uint8)
 
     def cut(self, texts: pa.Array) -> pa.ListArray:
-        """Cut before a space that follows a visible character, where the split pattern always parts a text.
-
-        A text with the mark that the cuts are made at is one word.
-        """
-        marked = pc.match_substring(texts, "\0")
-        if pc.any(marked).as_py():
-            parts = [[t] if m else self.cut(pa.array([t]))[0].as_py() for t, m in zip(texts.to_pylist(), marked.to_pylist())]
-            return pa.array(parts, pa.list_(pa.string()))
-        return pc.split_pattern(pc.replace_substring_regex(texts, "([!-~À-ɏ]) ", "\\1\0 "), "\0")
+        return cut_before_spaces(texts)
 
     def learn(self, words: list[str]) -> None:
         pieces = [self.split.findall(w) for w in words]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from slipway.llm import passages, quality, toxicity
 from slipway.llm.byte_bpe import encode_texts
+from slipway.llm.cross_tokens import align_tokenizers
 from slipway.llm.decontaminate import contamination
 from slipway.llm.hilbert import shard_rows
 from slipway.llm.simhash import near_duplicate_groups
@@ -79,6 +80,12 @@ def byte_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def aligned_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document aligned between a byte-level BPE and a piece model, with how common its links are in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokenizers(read(spark, source_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors, by integer inner product, of every twentieth vector."""
     return top_k(read(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)

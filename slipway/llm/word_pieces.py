@@ -37,6 +37,18 @@ def blocks(texts: pa.Array) -> Iterator[pa.Array]:
         start = stop
 
 
+def cut_before_spaces(texts: pa.Array) -> pa.ListArray:
+    """Each text in pieces that start at a space after a visible character, where byte-level splits and piece models always part a text.
+
+    A text with the mark that the cuts are made at is one piece.
+    """
+    marked = pc.match_substring(texts, "\0")
+    if pc.any(marked).as_py():
+        parts = [[t] if m else cut_before_spaces(pa.array([t]))[0].as_py() for t, m in zip(texts.to_pylist(), marked.to_pylist())]
+        return pa.array(parts, pa.list_(pa.string()))
+    return pc.split_pattern(pc.replace_substring_regex(texts, "([!-~À-ɏ]) ", "\\1\0 "), "\0")
+
+
 class DistinctWords:
     """Remembers a number for each distinct word; subclasses keep what they learn under it.
 
