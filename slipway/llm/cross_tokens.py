@@ -17,7 +17,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,43 +35,40 @@ from slipway.session import fresh_dir
 #: Links of the documents that travel as one block; bounds the memory of a task.
 BLOCK_LINKS = 4_000_000
 
-Groups = list[tuple[int, int, int, int]]
 
-
-def align(ends_a: list[int], ends_b: list[int]) -> Groups:
-    """Groups ``(a from, a to, b from, b to)`` of token indices between common ends.
+def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
+    """Where groups end: for each common end, the number of tokens up to it in A and in B.
 
     Both lists rise strictly and have the same last value.
     """
-    groups, a, b, n = [], 0, 0, len(ends_a)
+    to_a, to_b, a, b, n = [], [], 0, 0, len(ends_a)
     while a < n:
         step = 1
         while step:
             if ends_a[a : a + step] == ends_b[b : b + step]:
                 step = min(step, n - a)
-                groups.extend((a + i, a + i + 1, b + i, b + i + 1) for i in range(step))
+                to_a.extend(range(a + 1, a + step + 1))
+                to_b.extend(range(b + 1, b + step + 1))
                 a, b, step = a + step, b + step, 2 * step if a + step < n else 0
             else:
                 step //= 2
         if a < n:
-            from_a, from_b = a, b
             while ends_a[a] != ends_b[b]:
                 if ends_a[a] < ends_b[b]:
                     a += 1
                 else:
                     b += 1
             a, b = a + 1, b + 1
-            groups.append((from_a, a, from_b, b))
-    return groups
+            to_a.append(a)
+            to_b.append(b)
+    return to_a, to_b
 
 
-def links(ends_a: list[int], ends_b: list[int], group: tuple[int, int, int, int]) -> Iterator[tuple[int, int]]:
-    """Index pairs of the tokens of a group whose byte ranges overlap."""
-    a, to_a, b, _ = group
-    while a < to_a:
-        yield a, b
-        end_a, end_b = ends_a[a], ends_b[b]
-        a, b = a + (end_a <= end_b), b + (end_b <= end_a)
+def links(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices in A and in B of all tokens that overlap: each stretch between neighbouring ends lies in one token of either."""
+    ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+    stretches = ends[np.diff(ends, prepend=0) > 0]
+    return np.searchsorted(ends_a, stretches), np.searchsorted(ends_b, stretches)
 
 
 def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
@@ -101,6 +99,7 @@ class AlignedWords(DistinctWords):
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=path_b)
         self.bytes_a, self.bytes_b = byte_level_tokens(self.a), piece_tokens(self.b)
+        self.length_a, self.length_b = (np.array(list(map(len, table))) for table in (self.bytes_a, self.bytes_b))
         self.space_b = self.b.piece_to_id("▁")
         super().__init__(most_words=500_000)
 
@@ -114,29 +113,31 @@ class AlignedWords(DistinctWords):
         """Align the words as one text. Words that a tokenizer doesn't give back unchanged are marked with -1 tokens."""
         found_a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
         found_b = [ids or [self.space_b] for ids in self.b.encode([w[1:] for w in words], num_threads=1)]
-        whole = []
-        for i, word in enumerate(words):
-            data = word.encode()
-            if b"".join(map(self.bytes_a.__getitem__, found_a[i])) == data == b"".join(map(self.bytes_b.__getitem__, found_b[i])):
-                whole.append(i)
-        ids_a, ids_b = ([t for i in whole for t in found[i]] for found in (found_a, found_b))
-        ends_a, ends_b = (np.cumsum([len(table[t]) for t in ids], dtype=np.int64).tolist() for ids, table in ((ids_a, self.bytes_a), (ids_b, self.bytes_b)))
-        groups = iter(align(ends_a, ends_b))
-        counts, listed, pairs, sizes = np.full((len(words), 3), -1, np.int32), [b""] * len(words), [], np.zeros(len(words), np.int32)
-        until, width = 0, len(self.bytes_b)
-        for i in whole:
-            until, before, text, n = until + len(found_a[i]), len(pairs), [], 0
-            at = until - len(found_a[i])
-            while at < until:
-                group = next(groups)
-                from_a, at, from_b, to_b = group
-                pairs.extend(ids_a[x] * width + ids_b[y] for x, y in links(ends_a, ends_b, group))
-                text.append(f"{','.join(map(str, ids_a[from_a:at]))}|{','.join(map(str, ids_b[from_b:to_b]))};")
-                n += 1
-            counts[i], listed[i], sizes[i] = (len(found_a[i]), len(found_b[i]), n), "".join(text).encode(), len(pairs) - before
-        self.pairs.append(np.array(pairs, np.int32), sizes)
-        self.counts.append(counts.ravel(), np.full(len(words), 3))
-        self.listed += listed
+        unlike = np.zeros(len(words), bool)
+        if not self._same("".join(words), chain.from_iterable(found_a), chain.from_iterable(found_b)):
+            unlike = np.array([not self._same(*w) for w in zip(words, found_a, found_b)])
+            found_a, found_b = ([[] if skip else ids for skip, ids in zip(unlike.tolist(), found)] for found in (found_a, found_b))
+
+        size_a, size_b = (np.fromiter(map(len, found), np.int64, len(found)) for found in (found_a, found_b))
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(found), np.int64, size.sum()) for found, size in ((found_a, size_a), (found_b, size_b)))
+        ends_a, ends_b = np.cumsum(self.length_a[ids_a]), np.cumsum(self.length_b[ids_b])
+        to_a, to_b = (np.array([0, *to], np.int32) for to in align(ends_a.tolist(), ends_b.tolist()))
+        in_a, in_b = links(ends_a, ends_b)
+
+        # The groups and links of each word end where its tokens do.
+        groups, linked = (np.searchsorted(ends, np.cumsum(size_a), "right") for ends in (to_a[1:], in_a + 1))
+        n_groups, n_links = (np.diff(ends, prepend=0) for ends in (groups, linked))
+        self.pairs.append((ids_a[in_a] * len(self.bytes_b) + ids_b[in_b]).astype(np.int32), n_links)
+        counts = np.where(unlike[:, None], -1, np.column_stack([size_a, size_b, n_groups]))
+        self.counts.append(counts.ravel().astype(np.int32), np.full(len(words), 3))
+        sides = [pc.binary_join(pa.ListArray.from_arrays(pa.array(to), pa.array(ids).cast(pa.string())), ",") for to, ids in ((to_a, ids_a), (to_b, ids_b))]
+        text = pc.binary_join_element_wise(pc.binary_join_element_wise(*sides, "|"), ";", "")
+        by_word = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], groups]).astype(np.int32)), text)
+        self.listed += pc.binary_join(by_word, "").cast(pa.binary()).to_pylist()
+
+    def _same(self, text: str, ids_a: Iterable[int], ids_b: Iterable[int]) -> bool:
+        """Whether the tokens of both give the text back."""
+        return b"".join(map(self.bytes_a.__getitem__, ids_a)) == text.encode() == b"".join(map(self.bytes_b.__getitem__, ids_b))
 
     def documents(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, str, np.ndarray]]:
         """Per text: numbers of A tokens, B tokens and groups, the hash of its groups, and the pairs of ids it links (A id times B's size, plus B id)."""
@@ -158,7 +159,7 @@ class AlignedWords(DistinctWords):
                 yield counts[start:end].sum(0, dtype=np.int64), digest.hexdigest(), pairs[pair_ends[start - 1] if start else 0 : pair_ends[end - 1]]
 
 
-def _store_alignments(docs: DataFrame, path_a: str, path_b: str, folder: str) -> None:
+def _store_alignments(docs: DataFrame, path_a: str, path_b: str, folder: str, block_links: int) -> None:
     """Write each document's figures with its distinct pairs of ids, their counts in it, and the number of its block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +171,7 @@ def _store_alignments(docs: DataFrame, path_a: str, path_b: str, folder: str) ->
             rows = []
             for (n_a, n_b, n_groups), digest, found in words.documents(batch.column("text")):
                 pairs, times = np.unique(found, return_counts=True)
-                if held and held + len(pairs) > BLOCK_LINKS:
+                if held and held + len(pairs) > block_links:
                     block, held = block + 1, 0
                 held += len(pairs)
                 rows.append((block, n_a, n_b, n_groups, len(found), digest, pairs.tobytes(), times.astype(np.int32).tobytes()))
@@ -222,7 +223,7 @@ def _look_up(docs: pa.Table, answers: pa.Table) -> pa.Table:
     return kept.append_column("groups_sha256", docs.column("groups_sha256"))
 
 
-def align_tokenizers(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
+def align_tokenizers(docs: DataFrame, path_a: str, path_b: str, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Align a byte-level BPE of the tokenizers library (A) with a sentencepiece model (B) on each document.
 
     Returns per row ``doc_id``, ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``n_links`` (token
@@ -237,7 +238,7 @@ def align_tokenizers(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """
     spark: SparkSession = docs.sparkSession
     folder = fresh_dir(spark, "aligned-tokens")
-    _store_alignments(docs, path_a, path_b, folder)
+    _store_alignments(docs, path_a, path_b, folder, block_links)
     stored = spark.read.parquet(folder)
     asked = stored.select("block", "pairs").mapInArrow(_pairs_by_block, "block long, pair int, n_docs long")
     size_b = SentencePieceProcessor(model_file=path_b).get_piece_size()

@@ -15,6 +15,7 @@ from slipway.llm import passages, quality, toxicity
 from slipway.llm.byte_bpe import encode_texts
 from slipway.llm.cross_tokens import align_tokenizers
 from slipway.llm.decontaminate import contamination
+from slipway.llm.divergence import source_divergence
 from slipway.llm.hilbert import shard_rows
 from slipway.llm.simhash import near_duplicate_groups
 from slipway.llm.token_counts import token_counts
@@ -86,6 +87,11 @@ def aligned_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
     return align_tokenizers(read(spark, source_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
 
 
+def source_wording(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their wording, and the terms that mark each source."""
+    return source_divergence(read(spark, source_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors, by integer inner product, of every twentieth vector."""
     return top_k(read(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)

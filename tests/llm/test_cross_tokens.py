@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -66,10 +67,11 @@ def by_hand(texts, paths):
     ]
 
 
-def test_alignment_equals_comparing_all_tokens(spark, paths, monkeypatch):
+@pytest.mark.parametrize("block_links", [1, 10, 4_000_000])
+def test_alignment_equals_comparing_all_tokens(spark, paths, block_links):
     rows = [(i, t, "kept out", 1) for i, t in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, pairs string, block int").repartition(3)
-    found = {r.doc_id: tuple(r)[1:] for r in align_tokenizers(docs, *paths).collect()}
+    found = {r.doc_id: tuple(r)[1:] for r in align_tokenizers(docs, *paths, block_links).collect()}
     assert found == dict(enumerate(by_hand(TEXTS, paths)))
 
 
@@ -82,9 +84,8 @@ def test_groups_of_random_cuts():
     for size in [1, 2, 7, 60, 400] * 20:
         a, b = (sorted({*draw.sample(range(1, size), draw.randrange(size)), size}) for _ in range(2))
         b = sorted({*b, *a[: len(a) // 2]})
-        groups = align(a, b)
-        assert [a[g[1] - 1] for g in groups] == [b[g[3] - 1] for g in groups] == sorted({*a} & {*b})
+        to_a, to_b = align(a, b)
+        assert [a[i - 1] for i in to_a] == [b[i - 1] for i in to_b] == sorted({*a} & {*b})
         starts = [[0, *ends] for ends in (a, b)]
-        overlap = {(x, y) for x in range(len(a)) for y in range(len(b)) if max(starts[0][x], starts[1][y]) < min(a[x], b[y])}
-        linked = [p for g in groups for p in links(a, b, g)]
-        assert len(linked) == len(overlap) and set(linked) == overlap
+        overlap = [(x, y) for x in range(len(a)) for y in range(len(b)) if max(starts[0][x], starts[1][y]) < min(a[x], b[y])]
+        assert list(zip(*(i.tolist() for i in links(np.array(a), np.array(b))))) == overlap
