@@ -17,6 +17,7 @@ from slipway.llm.cross_tokens import align_tokenizers
 from slipway.llm.decontaminate import contamination
 from slipway.llm.divergence import source_divergence
 from slipway.llm.hilbert import shard_rows
+from slipway.llm.main_text import main_texts
 from slipway.llm.simhash import near_duplicate_groups
 from slipway.llm.token_counts import token_counts
 from slipway.llm.token_files import read_token_files, write_token_files
@@ -92,6 +93,11 @@ def source_wording(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_divergence(read(spark, source_dir, "documents"))
 
 
+def article_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_texts(read(spark, source_dir, "pages"))
+
+
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors, by integer inner product, of every twentieth vector."""
     return top_k(read(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
