@@ -27,6 +27,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Pieces of more bytes use the query that contracts all equal pairs in one step.
 LONG_PIECE = 64
 
+#: Bytes of text that are put together at a time; each takes about thirty bytes of memory meanwhile.
+DECODED_BYTES = 2_000_000
+
 #: One pair of each piece per step: the leftmost of the lowest rank. A token's place is its
 #: piece and its position in one number, so that one sort brings the neighbours together.
 LEFTMOST = """
@@ -149,7 +152,7 @@ class BytePairs(DistinctWords):
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
         """Lists of token ids and the texts decoded from them, for a block of texts at a time (null: empty)."""
-        for block in blocks(texts):
+        for block in blocks(texts, DECODED_BYTES):
             words, per_text = self.entries(block)
             ends = np.cumsum(per_text)
             ids, id_ends = self.ids.take(words)

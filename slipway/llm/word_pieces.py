@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +25,13 @@ FRAGILE = "<\\||[̀-ͯ]"
 BLOCK_BYTES = 8_000_000
 
 
-def blocks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about :data:`BLOCK_BYTES`; a longer text has a slice of its own."""
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``size`` bytes; a longer text has a slice of its own."""
     sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(texts):
         done = sizes[start - 1] if start else 0
-        stop = max(int(np.searchsorted(sizes, done + BLOCK_BYTES, "right")), start + 1)
+        stop = max(int(np.searchsorted(sizes, done + size, "right")), start + 1)
         yield texts.slice(start, stop - start)
         start = stop
 
@@ -144,10 +143,15 @@ class WordPieces(DistinctWords):
             yield from np.split(ids, np.concatenate([[0], ends])[np.cumsum(per_text)][:-1])
 
 
-@lru_cache(maxsize=1)
+_held: dict[tuple, DistinctWords] = {}
+
+
 def shared(kind: type[DistinctWords], *settings) -> DistinctWords:
     """The one memory of words of this process, shared by the tasks that a worker runs in turn.
 
     Another kind takes its place, so a worker that serves several jobs holds one at a time.
     """
-    return kind(*settings)
+    if (kind, settings) not in _held:
+        _held.clear()
+        _held[kind, settings] = kind(*settings)
+    return _held[kind, settings]
