@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -41,7 +42,7 @@ WITH RECURSIVE merging(done, place, tok) AS (
         FROM merging WHERE NOT done WINDOW along AS (ORDER BY place)),
     ranked AS (
         SELECT place, tok, place_before, merged FROM neighbours LEFT JOIN merges
-        ON first = tok AND second = CASE WHEN next_place >> 32 = place >> 32 THEN next_tok END),
+        ON pair = CASE WHEN next_place >> 32 = place >> 32 THEN tok::BIGINT << 32 | next_tok END),
     chosen AS (
         SELECT place >> 32 AS piece, min(merged::BIGINT << 32 | (place & 4294967295)) AS lowest,
             piece << 32 | (lowest & 4294967295) AS pick
@@ -66,7 +67,7 @@ WITH RECURSIVE merging(done, piece, pos, tok) AS (
         FROM merging WHERE NOT done WINDOW along AS (PARTITION BY piece ORDER BY pos)),
     ranked AS (
         SELECT pairs.*, merged, min(merged) OVER (PARTITION BY piece) AS lowest
-        FROM pairs LEFT JOIN merges ON first = tok AND second = next_tok),
+        FROM pairs LEFT JOIN merges ON pair = tok::BIGINT << 32 | next_tok),
     runs AS (
         SELECT *, n - coalesce(max(CASE WHEN merged IS DISTINCT FROM lowest THEN n END) OVER (PARTITION BY piece ORDER BY n), 0) AS in_run
         FROM ranked),
@@ -101,9 +102,9 @@ class BytePairs(DistinctWords):
             for i in range(1, len(token))
             if token[:i] in self.ranks and token[i:] in self.ranks
         ]
-        first, second, merged = np.array(pairs, np.int32).reshape(-1, 3).T
+        first, second, merged = np.array(pairs, np.int64).reshape(-1, 3).T
         self.con = duckdb.connect(config={"threads": 1})
-        self._table("merges", first=first, second=second, merged=merged)
+        self._table("merges", pair=first << 32 | second, merged=merged.astype(np.int32))
         self._table("vocabulary", id=np.fromiter(self.ranks.values(), np.int32), token=pa.array(self.ranks, pa.binary()))
         super().__init__(most_words=600_000)
 
@@ -122,31 +123,33 @@ class BytePairs(DistinctWords):
         pieces = [self.split.findall(w) for w in words]
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
         raw = [p.encode() for found in pieces for p in found]
-        ids: list = [None] * len(raw)
-        decoded: list = [b""] * len(raw)
-        short, long = [], []
-        for i, piece in enumerate(raw):
-            if (whole := self.ranks.get(piece)) is not None:
-                ids[i], decoded[i] = [whole], piece
-            else:
-                (short if len(piece) <= LONG_PIECE else long).append(i)
+        whole = [self.ranks.get(p, -1) for p in raw]
+        known, short, long = [], [], []
+        for i, rank in enumerate(whole):
+            (known if rank >= 0 else short if len(raw[i]) <= LONG_PIECE else long).append(i)
+        # Lists of ids and decoded bytes of pieces that are one token, short ones and long ones; then in the order of the words.
+        ids = [pa.ListArray.from_arrays(np.arange(len(known) + 1, dtype=np.int32), pa.array([whole[i] for i in known], pa.int32()))]
+        decoded = [pa.array([raw[i] for i in known], pa.binary())]
         for query, group in ((LEFTMOST, short), (ALL_LOWEST, long)):
             if group:
-                for i, found, text in self._merge(query, [raw[i] for i in group]):
-                    ids[group[i]], decoded[group[i]] = found, text
+                found = self._merge(query, [raw[i] for i in group])
+                ids.append(found.column("ids").combine_chunks().cast(pa.list_(pa.int32())))
+                decoded.append(found.column("decoded").combine_chunks().cast(pa.binary()))
+        order = np.argsort(np.array([*known, *short, *long], np.int64))
+        ids, decoded = (pa.concat_arrays(parts).take(pa.array(order)) for parts in (ids, decoded))
         owner = np.repeat(np.arange(len(words)), counts)
-        sizes = [np.fromiter(map(len, x), np.int64, len(x)) for x in (ids, decoded)]
-        per_word = [np.bincount(owner, s, len(words)).astype(np.int64) for s in sizes]
-        self.ids.append(np.fromiter((t for found in ids for t in found), np.int32, int(sizes[0].sum())), per_word[0])
-        self.decoded.append(np.frombuffer(b"".join(decoded), np.uint8), per_word[1])
+        per_word = [np.bincount(owner, size.to_numpy(), len(words)).astype(np.int64) for size in (pc.list_value_length(ids), pc.binary_length(decoded))]
+        self.ids.append(ids.flatten().to_numpy(), per_word[0])
+        self.decoded.append(np.frombuffer(b"".join(decoded.to_pylist()), np.uint8), per_word[1])
 
-    def _merge(self, query: str, pieces: list[bytes]) -> list[tuple[int, list[int], bytes]]:
+    def _merge(self, query: str, pieces: list[bytes]) -> pa.Table:
+        """``piece``, ``ids`` and ``decoded`` of each piece, in their order."""
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         flat = np.frombuffer(b"".join(pieces), np.uint8)
         piece = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
         pos = (np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
         self.con.register("bytes", pa.table({"piece": piece, "pos": pos, "tok": self.of_byte[flat]}))
-        found = self.con.execute(query).fetchall()
+        found = self.con.sql(query).to_arrow_table()
         self.con.unregister("bytes")
         return found
 
