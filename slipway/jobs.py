@@ -9,6 +9,8 @@ return what was committed there.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from slipway.functions.parse import coerce_number
 from slipway.functions.text import contact_email, contact_phone, name_key
 from slipway.plans import entities, kpis, loads, reports, revenue, slips, staging, vendors
 from slipway.plans.common import DEFAULT_AS_OF
-from slipway.sources.raw import load_category_map, scan_raw
+from slipway.sources.raw import gained_columns, load_category_map, scan_raw
 from slipway.sources.store import TableStore
 from slipway.sources.writers import write_sorted
 
@@ -526,6 +528,30 @@ def refresh_warehouse_gated(spark, source_dir, as_of=DEFAULT_AS_OF, target=None)
     return refresh_warehouse(spark, raw, category_map(spark, source_dir), root, as_of)
 
 
+def refresh_warehouse_daily(spark, source_dir, as_of=DEFAULT_AS_OF, target=None):
+    """One daily refresh: load what is new into the stored staging tables, then rebuild
+    owners, boats and KPIs from them, publishing each layer only when its checks pass.
+
+    ``target`` is the warehouse to refresh. A fresh one first gets the staging tables that
+    the loads of all earlier days leave.
+    """
+    from slipway.plans import refresh
+    from slipway.sources.store import TableGroup
+
+    _ready(spark)
+    raw = {
+        name: scan_raw(spark, source_dir, name, gained=gained_columns(spark, source_dir, name))
+        for name in ("marina_bookings", "vendor_work_orders", "subscription_events")
+    }
+    mapping, day = category_map(spark, source_dir), dt.date.fromisoformat(as_of[:10])
+    root = target or session.fresh_dir(spark, "warehouse")
+    stored = TableGroup(spark, f"{root}/staging")
+    if not stored.published["tables"]:
+        refresh.load_staging(spark, raw, mapping, stored, day - loads.DAY)
+        stored.publish()
+    return refresh.refresh_daily(spark, raw, mapping, root, day)
+
+
 # ---------------------------------------------------------------------------------------
 # Streaming
 # ---------------------------------------------------------------------------------------

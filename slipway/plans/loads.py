@@ -27,7 +27,7 @@ from slipway.functions import midnight_after, parse_instant_strict
 from slipway.plans.staging import BOOKING_COLUMNS, WORK_ORDER_COLUMNS, clean_bookings, clean_work_orders
 from slipway.sources.raw import broadcast_if_small
 from slipway.sources.store import TableStore
-from slipway.sources.writers import write_day_partitioned
+from slipway.sources.writers import write_day_partitioned, write_sorted
 
 DAY = dt.timedelta(days=1)
 LOOKBACK_DAYS = 3
@@ -71,10 +71,10 @@ def first_version_rows(raw: DataFrame, existing_ids: DataFrame | None = None) ->
     return raw.join(first_day, "booking_id").where(day == F.col("_first_day")).drop("_first_day")
 
 
-def staged_first_versions(raw: DataFrame, existing_ids: DataFrame | None = None) -> DataFrame:
+def staged_first_versions(raw: DataFrame, existing_ids: DataFrame | None = None, gained: list[str] = ()) -> DataFrame:
     """Cleaned first-version rows, ``_loaded_at`` = the midnight after their sync day."""
     rows = first_version_rows(raw, existing_ids)
-    cleaned = clean_bookings(rows, keep=["synced_at"])
+    cleaned = clean_bookings(rows, keep=["synced_at", *gained])
     return cleaned.withColumn("_loaded_at", midnight_after("synced_at")).drop("synced_at")
 
 
@@ -84,9 +84,13 @@ def load_bookings(
     store: TableStore,
     max_batches: int | None = None,
     write: callable = None,
+    gained: list[str] = (),
 ) -> dict | None:
     """Load every pending daily batch of raw bookings into ``store`` (insert-only).
 
+    ``gained`` names further raw columns to store as they are; rows stored before read
+    NULL for them.
+
     ``max_batches`` limits how many daily batches this call takes (a stopped load);
     the next call resumes at the first uncommitted batch. Returns the new commit record,
     or None when nothing was pending.
@@ -105,10 +109,10 @@ def load_bookings(
     existing_ids = None if current is None else current.select("booking_id").distinct()
     if existing_ids is not None:
         existing_ids = existing_ids.select(F.col("booking_id").cast("bigint").alias("booking_id"))
-    staged = staged_first_versions(batch, existing_ids)
+    staged = staged_first_versions(batch, existing_ids, gained)
     data_dir = store.new_data_dir()
     (write or write_staged_bookings)(staged, data_dir)
-    return store.append(data_dir, progress=_day_str(last))
+    return store.append(data_dir, progress=_day_str(last), mixed=bool(gained))
 
 
 def write_staged_bookings(staged: DataFrame, path: str) -> None:
@@ -125,10 +129,11 @@ def read_staged_bookings(store: TableStore) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def work_order_run_bounds(raw: DataFrame) -> tuple[dt.date, dt.date]:
-    """First and last run midnights (as dates): the days after the earliest and latest sync."""
+def work_order_run_bounds(raw: DataFrame) -> tuple[dt.date, dt.date] | tuple[None, None]:
+    """First and last run midnights (as dates): the days after the earliest and latest
+    sync. None for both while nothing has been synced."""
     row = raw.agg(F.min(F.to_date("synced_at")).alias("lo"), F.max(F.to_date("synced_at")).alias("hi")).first()
-    return row["lo"] + DAY, row["hi"] + DAY
+    return (None, None) if row["lo"] is None else (row["lo"] + DAY, row["hi"] + DAY)
 
 
 def last_writing_run(
@@ -150,13 +155,18 @@ def last_writing_run(
     return raw.withColumn("_run", F.when(lo <= hi, hi).otherwise(by_first_run))
 
 
-def selected_versions(raw: DataFrame, first_run: dt.date, start: dt.date, end: dt.date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def selected_versions(
+    raw: DataFrame, first_run: dt.date, start: dt.date, end: dt.date, lookback_days: int = LOOKBACK_DAYS, gained: list[str] = ()
+) -> DataFrame:
     """Per work order written by a run in ``[start, end]``: the raw version the last such
     run writes (latest sync; equal sync times go to the greater status text), with
     ``_run`` = that run's midnight. One aggregation by id, combined map-side."""
-    # Rows no run selects carry a NULL run, which orders below every run, so they are
-    # dropped after the aggregation; filtering first would move the parsing into the scan.
+    # Rows no run selects carry a NULL run. After the first run these are nearly all rows,
+    # so they are dropped before the shuffle. A first load selects nearly all rows; it drops
+    # the others after the aggregation, as a filter would parse every time twice.
     runs = last_writing_run(raw, first_run, start, end, lookback_days)
+    if start > first_run:
+        runs = runs.where(F.col("_run").isNotNull())
     order = F.struct(
         F.col("_run"),
         F.col("synced_at"),
@@ -166,15 +176,24 @@ def selected_versions(raw: DataFrame, first_run: dt.date, start: dt.date, end: d
         F.col("created_at"),
         F.col("vendor_name"),
         F.col("raw_service_type"),
+        *gained,
     )
     best = runs.groupBy("work_order_id").agg(F.max(order).alias("_v")).where(F.col("_v._run").isNotNull())
     return best.select("work_order_id", "_v.*").drop("synced_at")
 
 
-def staged_upsert_batch(raw: DataFrame, mapping: DataFrame, first_run: dt.date, start: dt.date, end: dt.date, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def staged_upsert_batch(
+    raw: DataFrame,
+    mapping: DataFrame,
+    first_run: dt.date,
+    start: dt.date,
+    end: dt.date,
+    lookback_days: int = LOOKBACK_DAYS,
+    gained: list[str] = (),
+) -> DataFrame:
     """Cleaned rows written by the runs in ``[start, end]``, ``_loaded_at`` = writing run."""
-    chosen = selected_versions(raw, first_run, start, end, lookback_days)
-    cleaned = clean_work_orders(chosen, mapping, keep=["_run"])
+    chosen = selected_versions(raw, first_run, start, end, lookback_days, gained)
+    cleaned = clean_work_orders(chosen, mapping, keep=["_run", *gained])
     return cleaned.withColumnRenamed("_run", "_loaded_at")
 
 
@@ -186,27 +205,43 @@ def load_work_orders(
     max_runs: int | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     write: callable = None,
+    until: dt.date | None = None,
+    gained: list[str] = (),
 ) -> dict | None:
     """Run every pending daily work-order load into ``store`` (lookback and upsert).
 
     Progress is the midnight of the last committed run; ``max_runs`` stops after that
-    many runs, and the next call resumes at the following midnight.
+    many runs, and the next call resumes at the following midnight. ``until`` is the
+    midnight of the last run, which sees no row synced later (default: the one after the
+    latest sync). ``gained`` names further raw columns to store as they are, of types
+    that can be ordered; rows stored before read NULL for them.
+
+    The rows that the runs write are stored first, as a batch of their own: finding the
+    day partitions to rewrite and rewriting them then read this batch, not the raw table.
     """
+    if until:
+        raw = raw.where(F.col("synced_at") < _lit_ts(until))
     first_run, last_run = work_order_run_bounds(raw)
+    if first_run is None:
+        return None
+    last_run = until or last_run
     done = store.progress()
     start = first_run if done is None else dt.date.fromisoformat(done) + DAY
     if start > last_run:
         return None
     end = min(last_run, start + DAY * (max_runs - 1)) if max_runs else last_run
-    batch = staged_upsert_batch(raw, mapping, first_run, start, end, lookback_days)
+    batch = staged_upsert_batch(raw, mapping, first_run, start, end, lookback_days, gained)
     data_dir = store.new_data_dir()
     current = store.read()
     if current is None:
         (write or write_staged_work_orders)(batch, data_dir)
-        return store.commit(store.leaf_dirs(data_dir), progress=_day_str(end))
+        return store.commit(store.leaf_dirs(data_dir), progress=_day_str(end), mixed=bool(gained))
+    batch_dir = store.new_batch_dir()
+    write_sorted(batch, batch_dir)
+    batch = spark.read.schema(batch.schema).parquet(batch_dir)
     rewrite, touched = rewrite_touched_days(current, batch, "work_order_id", "created_date", "created_at_utc")
     (write or write_staged_work_orders)(rewrite, data_dir)
-    return store.replace_partitions(data_dir, touched, progress=_day_str(end))
+    return store.replace_partitions(data_dir, touched, progress=_day_str(end), mixed=bool(gained))
 
 
 def rewrite_touched_days(current: DataFrame, batch: DataFrame, key: str, day_col: str, day_of: str) -> tuple[DataFrame, set[str]]:
@@ -235,7 +270,7 @@ def rewrite_touched_partitions(current: DataFrame, batch: DataFrame, key: str, p
     if NULL_PARTITION in touched:
         in_touched = in_touched | F.col(part_col).isNull()
     kept = current.where(in_touched).join(keys, key, "left_anti")
-    return kept.select(*batch.columns).unionByName(batch), touched
+    return batch.unionByName(kept, allowMissingColumns=True), touched
 
 
 def write_staged_work_orders(staged: DataFrame, path: str) -> None:

@@ -8,13 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job needs: UTC wall clock, strict casts (bad money text must fail the
-#: run), and adaptive execution so skewed joins are split and small shuffles coalesced.
+#: run), adaptive execution so skewed joins are split and small shuffles coalesced, and
+#: tasks that each list several of a table's day folders.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

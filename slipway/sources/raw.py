@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slipway.functions.text import strip
 from slipway.sources.schemas import PLANNING_TABLES, RAW_TABLES
@@ -16,19 +17,27 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def scan_raw(spark: SparkSession, source_dir: str, table: str, columns: list[str] | None = None) -> DataFrame:
+def gained_columns(spark: SparkSession, source_dir: str, table: str) -> StructType:
+    """Columns that the files of a raw table carry beyond its declared ones."""
+    declared = {name.lower() for name in (RAW_TABLES | PLANNING_TABLES)[table].names}
+    found = spark.read.option("mergeSchema", "true").parquet(table_path(source_dir, table)).schema
+    return StructType([field for field in found if field.name.lower() not in declared])
+
+
+def scan_raw(spark: SparkSession, source_dir: str, table: str, columns: list[str] | None = None, gained: StructType = StructType()) -> DataFrame:
     """Read a raw table with its declared schema, keeping only ``columns`` if given.
 
     The schema is declared rather than inferred, so a source that changed type fails
     at the scan, and the projection lets Parquet read only the needed columns. A source
     that lost a declared column fails here, before anything is staged from NULLs.
+    ``gained`` declares further columns, which files without them read as NULL.
     """
     declared = (RAW_TABLES | PLANNING_TABLES)[table]
     found = {name.lower() for name in read_found(spark, source_dir, table).columns}
     missing = [name for name in declared.names if name.lower() not in found]
     if missing:
         raise ValueError(f"{table} lacks the columns {missing}")
-    df = spark.read.schema(declared).parquet(table_path(source_dir, table))
+    df = spark.read.schema(StructType(declared.fields + gained.fields)).parquet(table_path(source_dir, table))
     return df.select(*columns) if columns else df
 
 

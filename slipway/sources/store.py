@@ -10,6 +10,9 @@ while writing leaves no visible rows, and the old table stays readable while a n
 version is written. A commit file is first written under a temporary name and then
 renamed, which is atomic on HDFS and POSIX file systems. ``progress`` records how far an
 incremental load got, so a restarted load resumes at the first uncommitted batch.
+
+Tables that only make sense together form a :class:`TableGroup`, whose commit file names
+the data folders of all of them, so readers see all of a refresh or none of it.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ class TableStore:
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         self._io = jvm.org.apache.commons.io.IOUtils
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._read: tuple[tuple, DataFrame] | None = None
 
     def _path(self, p: str):
         return self._path_cls(p)
@@ -70,6 +74,10 @@ class TableStore:
         """
         return f"{self.data_root}/commit=c{uuid.uuid4().hex}"
 
+    def new_batch_dir(self) -> str:
+        """A fresh folder for an intermediate batch that no commit names."""
+        return f"{self.root}/batches/{uuid.uuid4().hex}"
+
     @property
     def data_root(self) -> str:
         return f"{self.root}/data"
@@ -77,14 +85,19 @@ class TableStore:
     def read(self, merge_schema: bool = False) -> DataFrame | None:
         """The committed table, or None before the first commit.
 
-        ``merge_schema`` unions the column sets of all files (for tables whose columns
-        change between commits); otherwise the schema comes from one footer.
+        ``merge_schema`` unions the column sets of all files, as does a table whose
+        commits say that its columns changed; otherwise the schema comes from one footer.
         """
         record = self.latest()
         if record is None or not record["paths"]:
             return None
-        reader = self.spark.read.option("mergeSchema", str(merge_schema).lower()).option("basePath", self.data_root)
-        return reader.parquet(*record["paths"]).drop("commit")
+        merge_schema = merge_schema or record.get("mixed", False)
+        # Committed files never change, so one listing of the folders serves every read.
+        content = (merge_schema, *record["paths"])
+        if self._read is None or self._read[0] != content:
+            reader = self.spark.read.option("mergeSchema", str(merge_schema).lower()).option("basePath", self.data_root)
+            self._read = content, reader.parquet(*record["paths"]).drop("commit")
+        return self._read[1]
 
     def commit(self, paths: list[str], progress=None, after: int | None = None, **extra) -> dict:
         """Publish ``paths`` as the table's content in one atomic step.
@@ -116,20 +129,69 @@ class TableStore:
             f"{data_dir}/{st.getPath().getName()}" for st in statuses if st.isDirectory() and "=" in st.getPath().getName()
         )
 
-    def replace_partitions(self, data_dir: str, touched: set[str], progress=None) -> dict:
+    def replace_partitions(self, data_dir: str, touched: set[str], progress=None, mixed: bool = False) -> dict:
         """Commit the partition folders under ``data_dir`` in place of the committed
-        folders whose partition value is in ``touched``; other partitions stay."""
-        record = self.latest()
-        old = [] if record is None else record["paths"]
-        kept = [p for p in old if p.rsplit("=", 1)[-1] not in touched]
-        return self.commit(kept + self.leaf_dirs(data_dir), progress, after=0 if record is None else record["version"])
+        folders whose partition value is in ``touched``; other partitions stay.
+        ``mixed`` says that the new files may have other columns than the stored ones."""
+        record = self.latest() or {"paths": [], "version": 0}
+        kept = [p for p in record["paths"] if p.rsplit("=", 1)[-1] not in touched]
+        return self._extend(record, kept + self.leaf_dirs(data_dir), progress, mixed)
 
-    def append(self, data_dir: str, progress=None) -> dict:
-        """Commit the current paths plus ``data_dir``."""
-        record = self.latest()
-        paths = [] if record is None else record["paths"]
-        return self.commit(paths + [data_dir], progress, after=0 if record is None else record["version"])
+    def append(self, data_dir: str, progress=None, mixed: bool = False) -> dict:
+        """Commit the current paths plus ``data_dir`` (``mixed`` as above)."""
+        record = self.latest() or {"paths": [], "version": 0}
+        return self._extend(record, record["paths"] + [data_dir], progress, mixed)
+
+    def _extend(self, record: dict, paths: list[str], progress, mixed: bool) -> dict:
+        return self.commit(paths, progress, after=record["version"], mixed=mixed or record.get("mixed", False))
 
     def replace(self, data_dir: str, progress=None) -> dict:
         """Commit ``data_dir`` as the whole table."""
         return self.commit([data_dir], progress)
+
+
+class TableGroup:
+    """Tables under ``root`` that are published together in one atomic step.
+
+    Each table is used like any :class:`TableStore`, but what is committed to it stays a
+    candidate, seen only through this object, until :meth:`publish` makes the candidates
+    of all tables visible at once. A refresh that stops before that leaves the published
+    tables as they were, and the next one starts from them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.log = TableStore(spark, root)
+        self.published = self.log.latest() or {"tables": {}, "version": 0}
+        self.members: dict[str, GroupedTable] = {}
+
+    def table(self, name: str) -> GroupedTable:
+        return self.members.setdefault(name, GroupedTable(self, name))
+
+    def publish(self) -> None:
+        """Make every candidate visible. Fails, changing nothing, if another writer
+        published the group since this object read it."""
+        candidates = {name: table.candidate for name, table in self.members.items() if table.candidate}
+        if candidates:
+            self.published = self.log.commit([], after=self.published["version"], tables=self.published["tables"] | candidates)
+            for table in self.members.values():
+                table.candidate = None
+
+
+class GroupedTable(TableStore):
+    """One table of a :class:`TableGroup`."""
+
+    def __init__(self, group: TableGroup, name: str):
+        super().__init__(group.spark, f"{group.log.root}/{name}")
+        self.group = group
+        self.name = name
+        self.candidate: dict | None = None
+
+    def latest(self) -> dict | None:
+        """The candidate if there is one, else what the group has published."""
+        return self.candidate or self.group.published["tables"].get(self.name)
+
+    def commit(self, paths: list[str], progress=None, after: int | None = None, **extra) -> dict:
+        version = (self.latest() or {"version": 0})["version"] + 1
+        self.candidate = {"paths": list(paths), "progress": progress, "version": version, **extra}
+        return self.candidate

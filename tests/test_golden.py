@@ -32,20 +32,19 @@ BOOKING_SCHEMA = (
     "slip_fee string, marina_code string"
 )
 
+# Two labels share a category; one is stored with a trailing space.
 MAPPING = [
-    ("Outboard Tuning", "Engine Maintenance"),
-    ("barnacle scrape", "Hull Service"),
-    ("Impeller swap", "Engine Maintenance"),
-    ("pontoon fixing", "Dockage"),
-    ("Winch rewiring", "Electrical"),
+    ("Sail patching ", "Canvas"),
+    ("awning fit", "Canvas"),
+    ("Winter berth", "Storage"),
 ]
 
 WORK_ORDERS = [
-    ("WO1", "Acme", " OUTBOARD TUNING ", "4.5", "completed", "2024-03-01 08:00:00", "2024-03-01 14:30:00"),
-    ("WO2", "Acme", "barnacle scrape", " 2 ", "COMPLETED", "2024-03-02 09:00:50", "2024-03-02T06:00:10-05:00"),
-    ("WO3", "Acme", "mystery", "1.5", "In Progress", "2024-03-09 10:00:00", ""),
-    ("WO4", "Bolt", "pontoon fixing", "3", "Completed", "2024-03-03 00:00:00", "2024-03-04 00:00:00"),
-    ("WO5", "Cove", "Winch rewiring", "0.25", "in progress", "2024-03-04 12:00:00", None),
+    ("WO1", "Acme", " SAIL PATCHING ", "4.5", "completed", "2024-03-01 08:00:00", "2024-03-01 14:30:00"),
+    ("WO2", "Acme", "Awning Fit", " 2 ", "COMPLETED", "2024-03-02 09:00:50", "2024-03-02T06:00:10-05:00"),
+    ("WO3", "Acme", None, "1.5", "In Progress", "2024-03-09 10:00:00", ""),
+    ("WO4", "Bolt", "winter berth", "3", "Completed", "2024-03-03 00:00:00", "2024-03-04 00:00:00"),
+    ("WO5", "Cove", "winter  berth", "0.25", "in progress", "2024-03-04 12:00:00", None),
 ]
 WORK_ORDER_SCHEMA = (
     "work_order_id string, vendor_name string, raw_service_type string, hours_spent string, status string, "
@@ -120,7 +119,7 @@ def test_golden_owners(staged):
 def test_golden_work_orders(work_orders):
     rows = {r.work_order_id: r for r in work_orders.collect()}
     assert {k: r.service_category for k, r in rows.items()} == {
-        "WO1": "Engine Maintenance", "WO2": "Hull Service", "WO3": "Unknown", "WO4": "Dockage", "WO5": "Electrical"
+        "WO1": "Canvas", "WO2": "Canvas", "WO3": "Unknown", "WO4": "Storage", "WO5": "Unknown"
     }
     assert rows["WO2"].completed_at_utc == ts("2024-03-02 11:00:10")
     assert rows["WO2"].hours_spent == 2.0
@@ -234,8 +233,7 @@ def test_failed_gate_keeps_the_published_table(spark, staged, scratch_dir):
 def test_gated_refresh_publishes_clean_layers(spark, mapping, scratch_dir):
     from pyspark.sql import functions as F
 
-    from slipway.plans.refresh import refresh_warehouse
-    from slipway.sources.store import TableStore
+    from slipway.plans.refresh import published_table, refresh_warehouse
 
     raw = {
         "marina_bookings": spark.createDataFrame(BOOKINGS, BOOKING_SCHEMA),
@@ -244,14 +242,14 @@ def test_gated_refresh_publishes_clean_layers(spark, mapping, scratch_dir):
     }
     report = refresh_warehouse(spark, raw, mapping, f"{scratch_dir}/wh", AS_OF)
     assert sorted(tuple(r) for r in report.collect()) == [("intermediate", "published", 0), ("marts", "published", 0), ("staging", "published", 0)]
-    assert TableStore(spark, f"{scratch_dir}/wh/executive_kpis").read().count() == 22
-    assert TableStore(spark, f"{scratch_dir}/wh/owners").read().count() == 6
+    assert published_table(spark, f"{scratch_dir}/wh", "executive_kpis").count() == 22
+    assert published_table(spark, f"{scratch_dir}/wh", "owners").count() == 6
 
     # a second refresh with a repeated booking fails at staging and keeps every table
     dirty = dict(raw, marina_bookings=raw["marina_bookings"].unionByName(raw["marina_bookings"].where(F.col("booking_id") == "B01")))
     report = refresh_warehouse(spark, dirty, mapping, f"{scratch_dir}/wh", AS_OF)
     assert sorted(tuple(r) for r in report.collect()) == [("intermediate", "skipped", None), ("marts", "skipped", None), ("staging", "failed", 1)]
-    assert TableStore(spark, f"{scratch_dir}/wh/stg_bookings").read().count() == 10
+    assert published_table(spark, f"{scratch_dir}/wh", "bookings").count() == 10
 
 
 def test_every_hour_counts(spark):
@@ -270,7 +268,7 @@ def test_hours_model_learns_many_vendors(spark):
 
     # Made up for the test: each vendor has its own usual hours.
     orders = spark.range(60_000).selectExpr(
-        "cast(id AS string) AS work_order_id", "concat('vendor ', id % 1500) AS vendor_name", "'Hull Service' AS service_category",
+        "cast(id AS string) AS work_order_id", "concat('vendor ', id % 1500) AS vendor_name", "'Canvas' AS service_category",
         "2.0 + (id % 1500) % 7 + 0.1 * (id % 11) AS hours_spent", "timestampadd(HOUR, cast(id % 999 AS int), timestamp '2026-01-01') AS created_at_utc",
     ).withColumn("hours_spent", F.col("hours_spent").cast("double"))
     model, medians = learning.hours_holdout_errors(orders)
