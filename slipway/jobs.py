@@ -18,7 +18,7 @@ from slipway import session
 from slipway.functions import normalize_identifier, parse_instant, parse_instant_strict, parse_money, strip
 from slipway.functions.parse import coerce_number
 from slipway.functions.text import contact_email, contact_phone, name_key
-from slipway.plans import entities, kpis, loads, reports, revenue, slips, staging, vendors
+from slipway.plans import entities, history, kpis, loads, reports, revenue, slips, staging, vendors
 from slipway.plans.common import DEFAULT_AS_OF
 from slipway.sources.raw import gained_columns, load_category_map, scan_raw
 from slipway.sources.store import TableStore
@@ -347,6 +347,21 @@ def subscription_churn_by_month(spark, source_dir):
     return revenue.subscription_churn_by_month(raw_events(spark, source_dir))
 
 
+def booking_history(spark, source_dir):
+    """Every state a booking has had, with the time span in which it applied."""
+    return history.booking_history(raw_bookings(spark, source_dir))
+
+
+def subscription_cohort_retention(spark, source_dir):
+    """Subscriptions of each starting month still active in every later month."""
+    return history.subscription_cohort_retention(raw_events(spark, source_dir))
+
+
+def subscription_survival_by_plan(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """How long subscriptions of each plan last, counting those still running."""
+    return history.subscription_survival_by_plan(raw_events(spark, source_dir), as_of)
+
+
 # ---------------------------------------------------------------------------------------
 # Vendors and work orders
 # ---------------------------------------------------------------------------------------
@@ -368,6 +383,11 @@ def company_response_time(spark, source_dir):
     return vendors.company_response_time(final_work_orders(spark, source_dir), ids_unique=True)
 
 
+def vendor_kpi_cube(spark, source_dir):
+    """Vendor KPIs for every combination of vendor, category and month, totals included."""
+    return vendors.vendor_kpi_cube(final_work_orders(spark, source_dir))
+
+
 def vendor_sla_breaches(spark, source_dir):
     """Completed jobs over their category's agreed hours, per vendor and month."""
     return vendors.vendor_sla_breaches(final_work_orders(spark, source_dir), scan_raw(spark, source_dir, "service_targets"))

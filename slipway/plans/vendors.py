@@ -129,6 +129,39 @@ def company_response_time(work_orders: DataFrame, ids_unique: bool = False) -> D
     return company_response_from_totals(vendor_totals(work_orders, ids_unique))
 
 
+def vendor_kpi_cube(work_orders: DataFrame) -> DataFrame:
+    """Workload and response time for every combination of vendor, category and creation
+    month, totals included, over a table with one row per work order.
+
+    A dimension that a row totals is NULL and flagged by ``all_vendors``, ``all_categories`` or
+    ``all_months``, which tells it from a NULL among the work orders. The grand total is there
+    even without work orders. Orders are summed per finest combination first, so the cube
+    multiplies those sums, not the orders.
+    """
+    dimensions = {"vendor_name": "all_vendors", "service_category": "all_categories", "month_start": "all_months"}
+    done = completed_flag()
+    finest = work_orders.groupBy("vendor_name", "service_category", F.trunc(F.to_date("created_at_utc"), "month").alias("month_start")).agg(
+        *hours_sums(F.col("hours_spent")),
+        F.count("work_order_id").alias("jobs"),
+        F.sum(F.when(done, turnaround_minutes())).alias("_minutes"),
+        F.count_if(done).alias("_rows"),
+    )
+    sums = [F.sum(c).alias(c) for c in ("h", "large_h", "jobs", "_minutes", "_rows")]
+    flags = [(F.grouping(name) == 1).alias(flag) for name, flag in dimensions.items()]
+    parts = finest.cube(*dimensions).agg(*sums, *flags).where("NOT (all_vendors AND all_categories AND all_months)")
+    whole = finest.agg(*sums).select("*", *[F.lit(True).alias(flag) for flag in dimensions.values()])
+    total, per_job = hours_measures()
+    return parts.unionByName(whole, allowMissingColumns=True).select(
+        *dimensions,
+        *dimensions.values(),
+        F.coalesce("jobs", F.lit(0)).alias("total_jobs"),
+        total.alias("total_billable_hours"),
+        per_job.alias("utilization_hours_per_job"),
+        F.coalesce("_rows", F.lit(0)).alias("completed_job_count"),
+        F.when(F.col("_rows") > 0, _avg_hours()).alias("avg_response_hours"),
+    )
+
+
 def vendor_sla_breaches(work_orders: DataFrame, targets: DataFrame) -> DataFrame:
     """Per vendor and month of completion: completed jobs whose category has a target, and those that took longer."""
     agreed = targets.where(F.col("target_hours").isNotNull()).select(F.col("standard_category").alias("service_category"), "target_hours")
