@@ -32,13 +32,15 @@ class QualityModel:
         return self.calibration.scores(self.features(texts))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, max_docs: int = 8_000, max_chars: int = 20_000, window: int = 128, dictionary_bytes: int = 65_536) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, max_docs: int = 8_000, max_chars: int = 20_000, window: int = 128, dictionary_bytes: int = 65_536, max_windows: int = 200_000) -> QualityModel:
     """Learn from a bounded sample of labelled texts: half of them build the dictionaries, the other half calibrate.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). Without labels of both kinds every text gets the same score.
+    The dictionaries are trained on at most ``max_windows`` windows of each kind. The bounds
+    are on what is learned from; every text is scored whole.
     """
     sample = labelled_sample(docs, labels, "quality", learn_from, max_docs, max_chars)
-    good, bad = ([w for t in sample.part(kind) for w in windows(t, window)][:200_000] for kind in (1, 0))
+    good, bad = ([w for t in sample.part(kind) for w in windows(t, window)][:max_windows] for kind in (1, 0))
     model = QualityModel(DictionaryPair(train_dictionary(good, dictionary_bytes), train_dictionary(bad, dictionary_bytes), window), None)
     model.calibration = Calibration.fit(in_blocks(sample.texts[1::2], model.features, 1), sample.labels[1::2], sample.weights[1::2])
     return model

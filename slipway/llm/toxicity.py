@@ -68,16 +68,18 @@ def toxic_wording(toxic: list[str], ordinary: list[str]) -> list[str]:
     return sorted((w for w in score if score[w] >= least), key=lambda w: (-score[w], w))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, max_docs: int = 8_000, max_chars: int = 20_000, window: int = 48, dictionary_bytes: int = 65_536) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, max_docs: int = 8_000, max_chars: int = 20_000, window: int = 48, dictionary_bytes: int = 65_536, max_windows: int = 200_000) -> ToxicityModel:
     """Learn from a bounded sample of labelled texts: half of them build the dictionaries, all of them calibrate.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 toxic, 0 ordinary). Without labelled texts
     of both kinds every text gets the same score.
+    The dictionaries are trained on at most ``max_windows`` windows of ordinary text. The bounds
+    are on what is learned from; every text is scored whole.
     """
     sample = labelled_sample(docs, labels, "toxic", learn_from, max_docs, max_chars)
     toxic, ordinary = sample.part(1), sample.part(0)
     telling = toxic_wording(toxic, ordinary) if toxic and ordinary else []
-    plain = train_dictionary([w for t in ordinary for w in windows(t, window)][:200_000], dictionary_bytes)
+    plain = train_dictionary([w for t in ordinary for w in windows(t, window)][:max_windows], dictionary_bytes)
     passages = (" " + " ".join(telling) + " ").encode() * 3
     model = ToxicityModel(DictionaryPair(plain + passages, plain, window, 6), None)
     model.calibration = Calibration.fit(in_blocks(sample.texts, model.features, 4), sample.labels, sample.weights)
