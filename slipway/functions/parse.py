@@ -56,14 +56,17 @@ def parse_instant(c: Column | str) -> Column:
 
     Relies on the session time zone being UTC (see ``slipway.session.configure``).
     """
-    text = strip(col(c))
+    return _instant(strip(col(c)))
+
+
+def _instant(text: Column) -> Column:
     return F.when(text.rlike(INSTANT_PATTERN), text.try_cast("timestamp"))
 
 
 def parse_instant_strict(c: Column | str, what: str = "timestamp") -> Column:
-    """Like :func:`parse_instant`, but a non-NULL unreadable value fails the job."""
+    """A UTC instant written without padding; any other non-NULL value fails the job."""
     c = col(c)
-    parsed = parse_instant(c)
+    parsed = _instant(c)
     return F.when(c.isNull() | parsed.isNotNull(), parsed).otherwise(
         _fail(f"{what} is not a readable instant: ", c)
     )

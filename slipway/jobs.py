@@ -674,16 +674,11 @@ def predict_subscription_churn(spark, source_dir):
 
 
 def referential_integrity_report(spark, source_dir):
-    """Orphan checks between subscriptions, owners, boats, work orders, vendors and the
-    category lookup."""
-    staged = staged_bookings(spark, source_dir)
-    o = entities.canonical_owners(staged)
-    wo = final_work_orders(spark, source_dir)
+    """References that lead nowhere: subscriptions to owners, stays to bookings and back,
+    and work-order labels to the lookup."""
     return reports.referential_integrity_report(
-        revenue.active_subscriptions(raw_events(spark, source_dir), o),
-        o,
-        entities.canonical_boats(staged),
-        wo,
-        category_map(spark, source_dir),
-        vendors.vendor_dimension(wo),
+        active(spark, source_dir),
+        raw_bookings(spark, source_dir),
+        scan_raw(spark, source_dir, "slip_stays"),
+        final_work_orders(spark, source_dir),
     )

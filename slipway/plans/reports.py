@@ -97,29 +97,20 @@ def unaccepted_status_values(work_orders: DataFrame) -> DataFrame:
     return unaccepted_values(work_orders, "status", ACCEPTED_STATUSES)
 
 
-def referential_integrity_report(
-    active: DataFrame, owners: DataFrame, boats: DataFrame, work_orders: DataFrame, mapping: DataFrame, vendor_dim: DataFrame
-) -> DataFrame:
-    """Orphan checks between the warehouse tables, one report row per check.
-
-    * ``active_subscription_without_owner``: active subscriptions attached to no owner;
-    * ``owner_hull_without_boat``: owners whose hull has no canonical boat;
-    * ``work_order_vendor_not_in_dimension``: staged work orders whose (non-NULL) vendor
-      is missing from the vendor dimension;
-    * ``work_order_category_not_in_lookup``: work orders whose category is neither a
-      lookup category nor ``'Unknown'``.
-    Each check is an anti join; the failures are the orphan rows.
+def referential_integrity_report(active: DataFrame, raw_bookings: DataFrame, stays: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """References between tables that arrive separately, one report row per check.
+
+    * ``active_subscription_without_owner``: active subscriptions whose email no owner has;
+    * ``stay_without_booking``: bookings that only the stays know;
+    * ``booking_without_stay``: bookings that have no stay;
+    * ``service_label_not_in_lookup``: work orders with a label that the lookup lacks.
     """
-    categories = mapping.select(F.col("standard_category").alias("service_category")).union(
-        mapping.sparkSession.range(1).select(F.lit("Unknown").alias("service_category"))
-    ).distinct()
+    booked, stayed = raw_bookings.select("booking_id").distinct(), stays.select("booking_id").distinct()
     checks = {
         "active_subscription_without_owner": active.where(F.col("owner_id").isNull()),
-        "owner_hull_without_boat": owners.where(F.col("hull_id").isNotNull()).join(boats.select("hull_id"), "hull_id", "left_anti"),
-        "work_order_vendor_not_in_dimension": work_orders.where(F.col("vendor_name").isNotNull()).join(
-            vendor_dim.select("vendor_name"), "vendor_name", "left_anti"
-        ),
-        "work_order_category_not_in_lookup": work_orders.join(categories, "service_category", "left_anti"),
+        "stay_without_booking": stayed.join(booked, "booking_id", "left_anti"),
+        "booking_without_stay": booked.join(stayed, "booking_id", "left_anti"),
+        "service_label_not_in_lookup": work_orders.where(F.col("raw_service_type").isNotNull() & (F.col("service_category") == "Unknown")),
     }
     parts = [df.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check_name"), "failures") for name, df in checks.items()]
     report = reduce(DataFrame.unionByName, parts)

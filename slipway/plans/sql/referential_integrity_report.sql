@@ -2,20 +2,14 @@
 -- include _owner_rows
 -- include _latest_events
 -- include _active
--- include _boats
 -- include _clean_work_orders
 -- include _final_work_orders
-WITH full_owners AS (
-    SELECT md5(cluster) AS owner_id, max(hull_id) AS hull_id FROM owner_clusters WHERE cluster IS NOT NULL GROUP BY cluster
-)
 SELECT check_name, failures, failures = 0 AS passed FROM (
     SELECT 'active_subscription_without_owner' AS check_name, count(*) AS failures FROM active WHERE owner_id IS NULL
-    UNION ALL SELECT 'owner_hull_without_boat', count(*) FROM full_owners o
-        WHERE o.hull_id IS NOT NULL AND o.hull_id NOT IN (SELECT hull_id FROM boats WHERE hull_id IS NOT NULL)
-    UNION ALL SELECT 'work_order_vendor_not_in_dimension', count(*) FROM final_work_orders f
-        WHERE f.vendor_name IS NOT NULL
-          AND f.vendor_name NOT IN (SELECT vendor_name FROM final_work_orders WHERE vendor_name IS NOT NULL GROUP BY vendor_name)
-    UNION ALL SELECT 'work_order_category_not_in_lookup', count(*) FROM final_work_orders f
-        WHERE f.service_category <> 'Unknown'
-          AND f.service_category NOT IN (SELECT standard_category FROM service_category_map)
+    UNION ALL SELECT 'stay_without_booking', count(DISTINCT booking_id) FROM slip_stays
+        WHERE booking_id NOT IN (SELECT booking_id FROM marina_bookings)
+    UNION ALL SELECT 'booking_without_stay', count(DISTINCT booking_id) FROM marina_bookings
+        WHERE booking_id NOT IN (SELECT booking_id FROM slip_stays)
+    UNION ALL SELECT 'service_label_not_in_lookup', count(*) FROM final_work_orders
+        WHERE raw_service_type IS NOT NULL AND service_category = 'Unknown'
 )

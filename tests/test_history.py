@@ -66,6 +66,19 @@ def test_cohorts_keep_their_empty_months_and_returners(events):
     }
 
 
+def test_each_reference_check_can_fail(spark):
+    from slipway.plans.reports import referential_integrity_report
+
+    active = spark.createDataFrame([("s1", "o1"), ("s2", None)], "sub_id string, owner_id string")
+    bookings, stays = (spark.createDataFrame([(i,) for i in ids], "booking_id long") for ids in ((1, 1, 2, 3), (1, 4, 4)))
+    orders = spark.createDataFrame([("paint", "Paint"), ("pant", "Unknown"), (None, "Unknown")], "raw_service_type string, service_category string")
+    report = {r.check_name: (r.failures, r.passed) for r in referential_integrity_report(active, bookings, stays, orders).collect()}
+    assert report == {
+        "active_subscription_without_owner": (1, False), "stay_without_booking": (1, False),
+        "booking_without_stay": (2, False), "service_label_not_in_lookup": (1, False),
+    }
+
+
 def test_cube_tells_missing_values_from_totals(spark):
     schema = "work_order_id string, vendor_name string, service_category string, hours_spent double, status string, created_at_utc timestamp, completed_at_utc timestamp"
     rows = [
