@@ -25,6 +25,15 @@ from slipway.llm.word_pieces import DistinctWords, blocks, cut_before_spaces, sh
 #: How the texts were split when the vocabularies of this family were made.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+
+#: Further places where SPLIT always parts a text: after letters, before a line break, and
+#: after a single one. Words then come without the signs around them, so fewer are distinct.
+CUTS = (("([!-~À-ɏ])\n", "\\1\0\n"), (f"([{LATIN}])([!-@\\[-`{{-~])", "\\1\0\\2"), (f"\\x00\n([{LATIN}])", "\0\n\0\\1"))
+
+#: Words that SPLIT keeps in one piece.
+ONE_PIECE = f"^ ?[{LATIN}]+$"
+
 #: Pieces of more bytes use the query that contracts all equal pairs in one step.
 LONG_PIECE = 64
 
@@ -94,18 +103,19 @@ class BytePairs(DistinctWords):
     GROUP = 40_000
 
     def __init__(self, ranks_path: str, split: str = SPLIT):
-        self.ranks, self.split = read_ranks(ranks_path), regex.compile(split)
-        self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+        ranks, self.split = read_ranks(ranks_path), regex.compile(split)
+        self.tokens, self.token_ids = pa.array(ranks, pa.binary()), np.fromiter(ranks.values(), np.int32)
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [
-            (self.ranks[token[:i]], self.ranks[token[i:]], rank)
-            for token, rank in self.ranks.items()
+            (ranks[token[:i]], ranks[token[i:]], rank)
+            for token, rank in ranks.items()
             for i in range(1, len(token))
-            if token[:i] in self.ranks and token[i:] in self.ranks
+            if token[:i] in ranks and token[i:] in ranks
         ]
         first, second, merged = np.array(pairs, np.int64).reshape(-1, 3).T
         self.con = duckdb.connect(config={"threads": 1})
         self._table("merges", pair=first << 32 | second, merged=merged.astype(np.int32))
-        self._table("vocabulary", id=np.fromiter(self.ranks.values(), np.int32), token=pa.array(self.ranks, pa.binary()))
+        self._table("vocabulary", id=self.token_ids, token=self.tokens)
         super().__init__(most_words=600_000)
 
     def _table(self, table: str, **columns) -> None:
@@ -117,25 +127,30 @@ class BytePairs(DistinctWords):
         self.ids, self.decoded = Ragged(np.int32), Ragged(np.uint8)
 
     def cut(self, texts: pa.Array) -> pa.ListArray:
-        return cut_before_spaces(texts)
+        return cut_before_spaces(texts, CUTS if self.split.pattern == SPLIT else ())
 
     def learn(self, words: list[str]) -> None:
-        pieces = [self.split.findall(w) for w in words]
+        single = pc.match_substring_regex(pa.array(words, pa.string()), ONE_PIECE).to_pylist() if self.split.pattern == SPLIT else [False] * len(words)
+        pieces = [[w] if one else self.split.findall(w) for w, one in zip(words, single)]
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        raw = [p.encode() for found in pieces for p in found]
-        whole = [self.ranks.get(p, -1) for p in raw]
-        known, short, long = [], [], []
-        for i, rank in enumerate(whole):
-            (known if rank >= 0 else short if len(raw[i]) <= LONG_PIECE else long).append(i)
-        # Lists of ids and decoded bytes of pieces that are one token, short ones and long ones; then in the order of the words.
-        ids = [pa.ListArray.from_arrays(np.arange(len(known) + 1, dtype=np.int32), pa.array([whole[i] for i in known], pa.int32()))]
-        decoded = [pa.array([raw[i] for i in known], pa.binary())]
-        for query, group in ((LEFTMOST, short), (ALL_LOWEST, long)):
-            if group:
-                found = self._merge(query, [raw[i] for i in group])
+        raw = pa.array([p for found in pieces for p in found], pa.string()).cast(pa.binary())
+        whole = pc.index_in(raw, self.tokens)
+        known, new = whole.is_valid().to_numpy(zero_copy_only=False), raw.filter(whole.is_null()).dictionary_encode()
+        # Ids and decoded bytes of pieces that are one token, of new short ones and of new long ones; then in the order of the words.
+        single_ids = self.token_ids[whole.drop_null().to_numpy()]
+        ids = [pa.ListArray.from_arrays(np.arange(len(single_ids) + 1, dtype=np.int32), pa.array(single_ids))]
+        decoded = [raw.filter(whole.is_valid())]
+        long = pc.binary_length(new.dictionary).to_numpy() > LONG_PIECE
+        place, done = np.zeros(len(long), np.int64), len(single_ids)
+        for query, group in ((LEFTMOST, np.flatnonzero(~long)), (ALL_LOWEST, np.flatnonzero(long))):
+            if len(group):
+                found = self._merge(query, new.dictionary.take(pa.array(group)).to_pylist())
                 ids.append(found.column("ids").combine_chunks().cast(pa.list_(pa.int32())))
                 decoded.append(found.column("decoded").combine_chunks().cast(pa.binary()))
-        order = np.argsort(np.array([*known, *short, *long], np.int64))
+                place[group] = np.arange(done, done + len(group))
+                done += len(group)
+        order = np.zeros(len(raw), np.int64)
+        order[known], order[~known] = np.arange(len(single_ids)), place[new.indices.to_numpy()]
         ids, decoded = (pa.concat_arrays(parts).take(pa.array(order)) for parts in (ids, decoded))
         owner = np.repeat(np.arange(len(words)), counts)
         per_word = [np.bincount(owner, size.to_numpy(), len(words)).astype(np.int64) for size in (pc.list_value_length(ids), pc.binary_length(decoded))]

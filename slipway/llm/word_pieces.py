@@ -36,16 +36,19 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
-def cut_before_spaces(texts: pa.Array) -> pa.ListArray:
+def cut_before_spaces(texts: pa.Array, more_cuts: tuple[tuple[str, str], ...] = ()) -> pa.ListArray:
     """Each text in pieces that start at a space after a visible character, where byte-level splits and piece models always part a text.
 
-    A text with the mark that the cuts are made at is one piece.
+    ``more_cuts`` are further patterns, each with a replacement that puts a NUL where texts are
+    cut too. A text that holds a NUL itself is one piece.
     """
     marked = pc.match_substring(texts, "\0")
     if pc.any(marked).as_py():
-        parts = [[t] if m else cut_before_spaces(pa.array([t]))[0].as_py() for t, m in zip(texts.to_pylist(), marked.to_pylist())]
+        parts = [[t] if m else cut_before_spaces(pa.array([t]), more_cuts)[0].as_py() for t, m in zip(texts.to_pylist(), marked.to_pylist())]
         return pa.array(parts, pa.list_(pa.string()))
-    return pc.split_pattern(pc.replace_substring_regex(texts, "([!-~À-ɏ]) ", "\\1\0 "), "\0")
+    for pattern, cut in (("([!-~À-ɏ]) ", "\\1\0 "), *more_cuts):
+        texts = pc.replace_substring_regex(texts, pattern, cut)
+    return pc.split_pattern(texts, "\0")
 
 
 class DistinctWords:
