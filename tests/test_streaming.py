@@ -57,6 +57,13 @@ def test_work_order_stream_restart_equals_batch(spark, sf, scratch_dir):
     assert spark_rows(result) == spark_rows(expected.select(*result.columns))
 
 
+def test_stream_writes_few_files_per_day(spark, sf, scratch_dir):
+    mapping = load_category_map(spark, sf)
+    result = streams.stream_work_order_upserts(spark, f"{sf}/vendor_work_orders.parquet", mapping, f"{scratch_dir}/cp", f"{scratch_dir}/table")
+    files = result.inputFiles()
+    assert len(files) == len({f.rsplit("/", 1)[0] for f in files})
+
+
 def test_booking_stream_keeps_first_versions(spark, sf, scratch_dir):
     raw = scan_raw(spark, sf, "marina_bookings")
     parts = split_by_sync_time(raw, scratch_dir, 3)
