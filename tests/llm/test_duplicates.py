@@ -119,6 +119,13 @@ def test_short_passages_with_an_edit_near_an_end(spark):
     assert {(r.doc_id, r.start, r.end) for r in found} == want
 
 
+def test_words_said_over_and_over_make_few_chains():
+    # A word said 900 times, against a text that says it 40 times: made up for the test.
+    own = np.column_stack([np.arange(900), np.full(900, 100)])
+    found = passages.without_echoes(passages.anchors(own[:, 0], own[:, 1]))
+    assert found.tolist() == [[0, 13, 100], [899, 912, 100]]
+
+
 def test_empty_tables(spark):
     none = table(spark, [(0, "x")]).limit(0)
     assert simhash.near_duplicate_groups(none).count() == 0
