@@ -37,6 +37,10 @@ def test_projection_reaches_the_scan(spark, sf0001):
     assert "ReadSchema: struct<booking_id:bigint,raw_contact:string>" in plan or "struct<booking_id:bigint,raw_contact:string>" in plan
 
 
+def test_version_conflicts_do_not_multiply_versions(spark, sf0001):
+    assert "Expand" not in plan_of(jobs.booking_version_conflicts(spark, sf0001))
+
+
 def test_staged_table_reads_prune_day_partitions(spark, sf0001, scratch_dir):
     from pyspark.sql import functions as F
 
