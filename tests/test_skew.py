@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, duck_rows, spark_rows
 from slipway import jobs
-from slipway.operators.graph import with_component_size
+from slipway.operators.graph import min_label_components, with_component_size
 from slipway.plans import oracles
 from slipway.sources.schemas import RAW_BOOKINGS
 
@@ -74,3 +74,9 @@ def test_rows_of_one_key_are_dealt_to_many_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_nodes_with_unshared_repeated_and_missing_keys(spark):
+    rows = [("b", "x"), ("b", "x"), ("c", "x"), ("c", "y"), ("a", "y"), ("d", "z"), ("d", "z"), ("e", None)]
+    edges = spark.createDataFrame(rows, "node string, key string")
+    assert dict(min_label_components(edges.select("node"), edges).collect()) == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e"}
