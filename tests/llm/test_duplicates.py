@@ -119,6 +119,27 @@ def test_short_passages_with_an_edit_near_an_end(spark):
     assert {(r.doc_id, r.start, r.end) for r in found} == want
 
 
+def test_edited_passages_that_many_earlier_texts_quote_in_parts(spark):
+    rng = random.Random(17)
+    rows, want = [], set()
+
+    def quote(passage):
+        for at in rng.sample(range(0, 24, 2), 6):
+            rows.append(salad(rng, 20) + passage[at : at + 28] + salad(rng, 20))
+
+    for edit in (3, 10, 20, 24, 25, 30, 40, 46):
+        for kind in ("changed", "added", "missing"):
+            own = salad(rng, 50)
+            earlier = own[:edit] + {"changed": ["other"], "added": [], "missing": ["other", own[edit]]}[kind] + own[edit + 1 :]
+            quote(own)
+            rows.append(salad(rng, 30) + earlier + salad(rng, 30))
+            quote(own)
+            want.add((len(rows), 45, 95))
+            rows.append(salad(rng, 45) + own + salad(rng, 30))
+    found = passages.repeated_passages(table(spark, [(i, " ".join(w)) for i, w in enumerate(rows)])).collect()
+    assert {(r.doc_id, r.start, r.end) for r in found} == want
+
+
 def test_words_said_over_and_over_make_few_chains():
     # A word said 900 times, against a text that says it 40 times: made up for the test.
     own = np.column_stack([np.arange(900), np.full(900, 100)])
