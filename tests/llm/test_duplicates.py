@@ -1,8 +1,10 @@
 """Copies and shared passages in invented word salad."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from slipway.llm import passages, simhash
@@ -147,6 +149,16 @@ def test_words_said_over_and_over_make_few_chains():
     assert found.tolist() == [[0, 13, 100], [899, 912, 100]]
 
 
+def test_words_are_hashed_without_being_remembered():
+    hashes, per_text = passages.word_hashes(pa.array(["One  two\none", None, ""]))
+    assert per_text.tolist() == [3, 0, 0] and hashes[0] == hashes[2] != hashes[1]
+    tracemalloc.start()
+    passages.word_hashes(pa.array([" ".join(f"word{i}" for i in range(50_000))]))
+    left, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert left < 1_000_000
+
+
 def test_empty_tables(spark):
     none = table(spark, [(0, "x")]).limit(0)
     assert simhash.near_duplicate_groups(none).count() == 0
